@@ -9,6 +9,7 @@ scanned and sorted once per job instead of once per output, and lineage stays sh
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,16 +67,30 @@ def _stage(df: DataFrame, staging_root: str, name: str) -> DataFrame:
     return read_dataset(df.sparkSession, staging_root, name)
 
 
+# Independent tables of one job are published by this many concurrent Spark jobs, so the scheduler
+# can fill the cluster while small tables finish.
+PUBLISH_PARALLELISM = 4
+
+
 def _publish(spark: SparkSession, warehouse, tables: Sequence[tuple[str, Callable[[], DataFrame]]],
-             job: str) -> list[tuple[str, int]]:
-    """Write each table (replacing it) and count it as read back; a failure names the table."""
+             job: str, parallelism: int = PUBLISH_PARALLELISM) -> list[tuple[str, int]]:
+    """Write each table (replacing it) and count it as read back; a failure names the table.
+
+    Tables are independent of each other, so they are written concurrently; every table is
+    attempted, and the first failure in table order is raised after the others finished.
+    """
+    def one(name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
+        warehouse.write(build(), name)
+        return name, warehouse.read(spark, name).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [(name, pool.submit(one, name, build)) for name, build in tables]
     counts = []
-    for name, build in tables:
-        try:
-            warehouse.write(build(), name)
-            counts.append((name, warehouse.read(spark, name).count()))
-        except Exception as exc:
+    for name, fut in futures:
+        exc = fut.exception()
+        if exc is not None:
             raise RuntimeError(f"{job}: publishing table {name!r} failed: {exc}") from exc
+        counts.append(fut.result())
     return counts
 
 

@@ -9,7 +9,7 @@ from viewpulse.queries import analytics, analytics_sql
 
 REPORTS = sorted(name[: -len("_SQL")].lower() for name in dir(analytics_sql) if name.endswith("_SQL"))
 # Reports whose row order is part of the result.
-ORDERED = {"segment_summary", "active_days_histogram"}
+ORDERED = {"segment_summary", "active_days_histogram", "box_activity_share"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import approx, events as ev, reports as rp, users as us
+from viewpulse.operators import approx, events as ev, quality, reports as rp, users as us
 from viewpulse.sources.tables import read_events, read_subscribers
 
 
@@ -238,3 +238,13 @@ def approx_top_items_by_users(spark: SparkSession, root: str) -> DataFrame:
 
 def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.session_length_quantiles(_paired(spark, root))
+
+
+# Data quality.
+
+def unknown_event_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_event_names(_events(spark, root))
+
+
+def box_activity_share(spark: SparkSession, root: str) -> DataFrame:
+    return quality.box_activity_share(_events(spark, root))

@@ -355,3 +355,23 @@ HOURLY_SERVICE_USERS_SQL = f"""
 WITH {BASE_CTE}
 SELECT hour, service, CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS events
 FROM base WHERE hour IS NOT NULL GROUP BY hour, service"""
+
+UNKNOWN_EVENT_NAMES_SQL = f"""
+WITH {BASE_CTE},
+names(name) AS (VALUES ('StartVOD'), ('PlayVOD'), ('StopVOD'), ('PauseVOD'), ('NextVOD'), ('PreviousVOD'),
+  ('EnterVOD'), ('EnterDetailVOD'), ('EnterFolderVOD'), ('EnterSearchVOD'), ('SearchVOD'), ('ChangeModule'),
+  ('RemoveFavorite'), ('InsertFavorite'), ('EnterIPTV'), ('StartChannel'), ('StopChannel'), ('ShowChannelList'),
+  ('ExitChannelList'), ('FavouriteChannelList'), ('ShowEPG'), ('ExitEPG'), ('Show schedule'), ('ExitSchedule'),
+  ('PiPSwitch'), ('ExitPIP'), ('StartTimeshift'), ('StopTimeshift'), ('Standby'), ('Turn on from Stanby'),
+  ('SetAlarm'), ('GetDRMKeySuccessful'), ('GetDRMKeyFailed')),
+unknown AS (
+  SELECT event, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT user_id) AS BIGINT) AS boxes
+  FROM base WHERE service = 'Other' GROUP BY event)
+SELECT u.event, u.rows, u.boxes, n.name AS taxonomy_match
+FROM unknown u LEFT JOIN names n ON lower(trim(u.event, ' ')) = lower(n.name)"""
+
+BOX_ACTIVITY_SHARE_SQL = """
+SELECT user_id, events, events / (SELECT count(*) FROM tv_events) AS event_share, first_ts, last_ts
+FROM (SELECT user_id, CAST(count(*) AS BIGINT) AS events, min(session_ts) AS first_ts, max(session_ts) AS last_ts
+      FROM tv_events GROUP BY user_id)
+ORDER BY events DESC, user_id ASC NULLS LAST LIMIT 20"""

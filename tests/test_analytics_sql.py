@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_connection, duck_rows
+from viewpulse.operators import events
 from viewpulse.queries import analytics, analytics_sql
+from viewpulse.sources.tables import read_events
 
 REPORTS = sorted(name[: -len("_SQL")].lower() for name in dir(analytics_sql) if name.endswith("_SQL"))
 # Reports whose row order is part of the result.
@@ -20,3 +22,24 @@ def test_report_matches_sql(spark, data_dir, dataset, report):
     cols, expected = duck_rows(duck_connection(root), getattr(analytics_sql, f"{report.upper()}_SQL"))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected, ordered=report in ORDERED)
+
+
+@pytest.mark.parametrize("policy", [
+    events.SplitPolicy(hot_user_rows=20),
+    events.SplitPolicy(hot_user_rows=100, max_hot_users=3),
+    events.SplitPolicy(hot_user_rows=0, max_hot_users=1_000_000),
+])
+def test_split_pairing_matches_sql(spark, data_dir, policy):
+    root = f"{data_dir}/odd"
+    df = events.paired_sessions(read_events(spark, root), policy)
+    cols, expected = duck_rows(duck_connection(root), analytics_sql.PAIRED_SESSIONS_SQL)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_hot_users_are_bounded(spark, data_dir):
+    ev = read_events(spark, f"{data_dir}/odd")
+    ids = events.hot_users(ev, events.SplitPolicy(hot_user_rows=0, max_hot_users=5))
+    assert len(ids) == 5
+    counts = {r.user_id: r["count"] for r in ev.groupBy("user_id").count().collect()}
+    assert min(counts[i] for i in ids) >= sorted(counts.values())[-5]

@@ -28,9 +28,9 @@ class SplitPolicy:
     """When to split a user's timeline into buckets.
 
     hot_user_rows: users with more rows than this are split into buckets.
-    max_hot_users: at most this many of the largest users are split; the list of split users is
-        broadcast, so this bounds the broadcast. Users beyond it keep one window partition, which is
-        still correct, only less balanced.
+    max_hot_users: at most this many of the largest users are split; their ids are fetched to the
+        driver and become an IN filter, so this bounds that list. Users beyond it keep one window
+        partition, which is still correct, only less balanced.
     """
 
     hot_user_rows: int = 2_000_000
@@ -71,36 +71,56 @@ def _bucket(hot: Column) -> Column:
     return F.when(hot, split).otherwise(F.lit(0).cast("bigint"))
 
 
-def _hot_users(events: DataFrame, policy: SplitPolicy) -> DataFrame:
-    """The largest users above the threshold, at most max_hot_users rows (safe to broadcast)."""
-    return (
+def hot_users(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> list:
+    """User ids (None for the NULL user) with more rows than the threshold, largest first.
+
+    At most max_hot_users ids are returned, so the list fetched to the driver is bounded whatever
+    the size of the log. Counting reads only the user_id column and combines map-side.
+    """
+    rows = (
         events.groupBy("user_id").count()
         .filter(F.col("count") > policy.hot_user_rows)
         .orderBy(F.col("count").desc(), F.col("user_id").asc_nulls_first())
         .limit(policy.max_hot_users)
-        .select(F.col("user_id").alias("_hot_user"), F.lit(True).alias("_hot"))
+        .collect()
     )
+    return [r.user_id for r in rows]
+
+
+def _is_hot(ids: list) -> Column:
+    known = [u for u in ids if u is not None]
+    cond = F.col("user_id").isin(*known) if known else F.lit(False)
+    if any(u is None for u in ids):
+        cond = cond | F.col("user_id").isNull()
+    return F.coalesce(cond, F.lit(False))
 
 
 def next_event(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> DataFrame:
     """Add next_event and next_ts: the event and time of the same user's next row in EVENT_ORDER.
 
     NULL user_ids form one user. Both columns are NULL on a user's last row. The input's columns are
-    kept unchanged and in order.
+    kept unchanged and in order. The ids of users to split are fetched first (a bounded list); when
+    there are none, the plan is a single window over one shuffle of the log.
     """
     cols = events.columns
-    hot = _hot_users(events, policy)
-    tagged = (
-        events.join(F.broadcast(hot), events["user_id"].eqNullSafe(hot["_hot_user"]), "left")
-        .withColumn("_b", _bucket(F.coalesce(F.col("_hot"), F.lit(False))))
-        .withColumn("_sentinel", F.lit(0))
-    )
+    ids = hot_users(events, policy)
+    order = [F.col(c).asc_nulls_first() for c in EVENT_ORDER]
+    nxt_struct = F.struct("event", "session_ts")
+    if not ids:
+        w = Window.partitionBy("user_id").orderBy(*order)
+        nxt = F.lead(nxt_struct).over(w)
+        return events.select(*cols, nxt.alias("_next")).select(
+            *cols, F.col("_next.event").alias("next_event"), F.col("_next.session_ts").alias("next_ts")
+        )
+    hot = _is_hot(ids)
+    tagged = events.withColumn("_b", _bucket(hot)).withColumn("_sentinel", F.lit(0))
     order_struct = F.struct(*[F.col(c) for c in EVENT_ORDER])
     # First row of every bucket of a split user, and the next bucket's first row.
     firsts = (
-        tagged.filter(F.col("_hot"))
+        events.filter(hot)
+        .withColumn("_b", _bucket(F.lit(True)))
         .groupBy("user_id", "_b")
-        .agg(F.min_by(F.struct("event", "session_ts"), order_struct).alias("_first"))
+        .agg(F.min_by(nxt_struct, order_struct).alias("_first"))
     )
     by_bucket = Window.partitionBy("user_id").orderBy("_b")
     sentinels = (
@@ -113,10 +133,8 @@ def next_event(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> DataFr
         )
     )
     rows = tagged.select(*cols, "_b", "_sentinel").unionByName(sentinels, allowMissingColumns=True)
-    w = Window.partitionBy("user_id", "_b").orderBy(
-        F.col("_sentinel").asc(), *[F.col(c).asc_nulls_first() for c in EVENT_ORDER]
-    )
-    nxt = F.lead(F.struct("event", "session_ts")).over(w)
+    w = Window.partitionBy("user_id", "_b").orderBy(F.col("_sentinel").asc(), *order)
+    nxt = F.lead(nxt_struct).over(w)
     return (
         rows.select(*cols, "_sentinel", nxt.alias("_next"))
         .filter(F.col("_sentinel") == 0)

@@ -63,8 +63,7 @@ def test_paired_stream_equals_batch_pairs(spark, data_dir, folder):
     src = f"{folder}/src"
     for i, part in enumerate(_split(events, 3)):
         part.write.parquet(f"{src}/p{i}")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", user_buckets=8,
-                             max_files_per_trigger=1, policy=ev.SplitPolicy(hot_user_rows=50))
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
     want = ev.paired_sessions(events).select(*sj.PAIRED_STREAM_COLUMNS)
     assert _same(got, want)
 
@@ -77,10 +76,10 @@ def test_late_row_breaks_an_earlier_pair(spark, folder):
     late = [("BOX", "VOD", "3", "PauseVOD", "m", 0.0, t0 + dt.timedelta(seconds=30), 1.0)]
     src = f"{folder}/src"
     spark.createDataFrame(first, schema).write.parquet(f"{src}/a")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", user_buckets=4)
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     assert [r.vod_session_sec for r in got.filter("event = 'StartVOD'").collect()] == [90.0]
     spark.createDataFrame(late, schema).write.parquet(f"{src}/b")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", user_buckets=4)
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     start = got.filter("event = 'StartVOD'").collect()
     assert [(r.next_event, r.vod_session_sec, r.session_sec) for r in start] == [("PauseVOD", None, 0.0)]
     assert got.count() == 3
@@ -119,3 +118,33 @@ def test_landing_stream_equals_batch_cleaning(spark, data_dir, folder):
     got = sj.log_ingest(spark, landing, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=2)
     want = clean_events(decode_records(scan_log_lines(lines)), keep=("file_name", "line_no"))
     assert _same(got.select(*want.columns), want)
+
+
+def test_paired_stream_with_time_ordered_batches_and_late_rows(spark, data_dir, folder):
+    events = read_events(spark, f"{data_dir}/odd")
+    cut = events.select(F.percentile_approx("session_ts", 0.5)).first()[0]
+    part = (F.when(F.pmod(F.xxhash64(*events.columns), F.lit(10)) == 0, F.lit(2))
+            .when(F.col("session_ts") < F.lit(cut), F.lit(0)).otherwise(F.lit(1)))
+    keyed = events.withColumn("_p", part)
+    src = f"{folder}/src"
+    for i in range(3):
+        keyed.filter(F.col("_p") == i).drop("_p").write.parquet(f"{src}/p{i}")
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
+    assert _same(got, ev.paired_sessions(events).select(*sj.PAIRED_STREAM_COLUMNS))
+
+
+def test_late_row_on_a_middle_day_breaks_a_pair_across_days(spark, folder):
+    # Made-up events for the test: a start on day 1 whose stop arrives on day 4, then a late row on day 3.
+    schema = "user_id string, app_name string, log_id string, event string, item_id string, play_sec double, session_ts timestamp_ntz, millis double"
+    day = lambda d, s=0: dt.datetime(2026, 3, d, 23, 59, s)
+    src = f"{folder}/src"
+    spark.createDataFrame([("BOX", "VOD", "1", "StartVOD", "m", 0.0, day(1), 1.0)], schema).write.parquet(f"{src}/a")
+    sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    spark.createDataFrame([("BOX", "VOD", "2", "StopVOD", "m", 5.0, day(4), 1.0)], schema).write.parquet(f"{src}/b")
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    assert [r.vod_session_sec for r in got.filter("event = 'StartVOD'").collect()] == [3 * 86400.0]
+    spark.createDataFrame([("BOX", "SYSTEM", "3", "Standby", None, 0.0, day(3), 1.0)], schema).write.parquet(f"{src}/c")
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    start = got.filter("event = 'StartVOD'").collect()
+    assert [(r.next_event, r.vod_session_sec) for r in start] == [("Standby", None)]
+    assert [r.next_event for r in got.filter("event = 'Standby'").collect()] == ["StopVOD"]

@@ -82,9 +82,16 @@ def _sql_counts(root, sql):
     return dict(rows)
 
 
-def test_behavior_usage_and_summary_jobs(spark, data_dir, folder):
+class StagedParquetWarehouse(ParquetWarehouse):
+    """A Parquet warehouse that jobs treat like a remote database, so they stage their copies."""
+
+    reads_files = False
+
+
+@pytest.mark.parametrize("warehouse_kind", [ParquetWarehouse, StagedParquetWarehouse])
+def test_behavior_usage_and_summary_jobs(spark, data_dir, folder, warehouse_kind):
     root = f"{data_dir}/odd"
-    wh = ParquetWarehouse(f"{folder}/wh")
+    wh = warehouse_kind(f"{folder}/wh")
     events, subs = read_events(spark, root), read_subscribers(spark, root)
     assert _counts(jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging")) == _sql_counts(root, jobs_sql.BEHAVIOR_JOB_COUNTS_SQL)
     assert _counts(jobs.usage_job(spark, events, subs, wh)) == _sql_counts(root, jobs_sql.USAGE_JOB_COUNTS_SQL)

@@ -47,22 +47,25 @@ def log_union(lake_events: DataFrame, new_events: DataFrame) -> DataFrame:
     return lake_events.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
 
 
-def log_quality_report(lines: DataFrame, decoded: DataFrame) -> DataFrame:
+def log_quality_report(decoded: DataFrame) -> DataFrame:
     """Per ingest file: lines, undecodable lines, lines without user, time or known event, and repeats.
 
-    ``lines`` are the scanned lines (file_name, line_no, line); ``decoded`` their decoded records.
-    Both are reduced per file before they meet, so the join carries one row per file.
+    ``decoded`` holds the decoded records with file_name and the raw line. One pass: rows are first
+    counted per (file, line text), then per file, so repeats need no separate distinct count.
     """
-    cleaned = clean_events(decoded, keep=("file_name", "decodable"))
-    defects = cleaned.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(~F.col("decodable")).alias("undecodable"),
+    cleaned = clean_events(decoded, keep=("file_name", "line", "decodable"))
+    per_text = cleaned.groupBy("file_name", "line").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col("decodable")).alias("bad"),
         F.count_if(F.col("user_id").isNull()).alias("no_user"),
         F.count_if(F.col("session_ts").isNull()).alias("no_time"),
-        F.count_if(service_of(F.col("event")) == F.lit(OTHER)).alias("other_event"),
+        F.count_if(service_of(F.col("event")) == F.lit(OTHER)).alias("other"),
     )
-    distinct_lines = lines.groupBy("file_name").agg(F.count_distinct("line").alias("_distinct"))
-    return defects.join(distinct_lines, "file_name", "left").select(
-        "file_name", "line_count", "undecodable", "no_user", "no_time", "other_event",
-        (F.col("line_count") - F.col("_distinct")).alias("repeated_lines"),
+    return per_text.groupBy("file_name").agg(
+        F.sum("n").alias("line_count"),
+        F.sum("bad").alias("undecodable"),
+        F.sum("no_user").alias("no_user"),
+        F.sum("no_time").alias("no_time"),
+        F.sum("other").alias("other_event"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"),
     )

@@ -97,9 +97,24 @@ def _publish(spark: SparkSession, warehouse, tables: Sequence[tuple[str, Callabl
 def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame, warehouse,
                  staging_root: str, policy: ev.SplitPolicy = ev.DEFAULT_SPLIT) -> DataFrame:
     """Publish the nine behaviour tables: base events, service counts, funnels, paired log, sessions,
-    explore counts, features and hard-inactive subscribers."""
-    base = _stage(ev.calendar_parts(events.select(*EVENT_COLUMNS)), staging_root, "base_svc")
-    paired = _stage(ev.pair_durations(ev.next_event(base, policy)), staging_root, "paired_log")
+    explore counts, features and hard-inactive subscribers.
+
+    The enriched event table and the paired log are written once and every other table is built
+    from those copies: from the published tables themselves when the warehouse stores files Spark
+    reads directly, else from Parquet copies under staging_root (for example with a JDBC warehouse).
+    """
+    direct = getattr(warehouse, "reads_files", False)
+
+    def materialize(df: DataFrame, name: str, staged: str) -> tuple[DataFrame, int]:
+        if direct:
+            warehouse.write(df, name)
+            back = warehouse.read(spark, name)
+            return back, back.count()
+        return _stage(df, staging_root, staged), -1
+
+    counts = {}
+    base, counts["dw_base_svc"] = materialize(ev.calendar_parts(events.select(*EVENT_COLUMNS)), "dw_base_svc", "base_svc")
+    paired, counts["dw_paired_log"] = materialize(ev.pair_durations(ev.next_event(base, policy)), "dw_paired_log", "paired_log")
     subs = subscribers.select("user_id", "device_type", "days")
     tables = [
         ("dw_base_svc", lambda: base),
@@ -112,7 +127,9 @@ def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame,
         ("dw_features", lambda: us.user_features(paired, subs)),
         ("dw_inactive_hard", lambda: us.subscribers_without_events(subs, base)),
     ]
-    return _result(spark, _publish(spark, warehouse, tables, "behavior_job"))
+    todo = [(n, b) for n, b in tables if counts.get(n, -1) < 0]
+    counts.update(dict(_publish(spark, warehouse, todo, "behavior_job")))
+    return _result(spark, [(n, counts[n]) for n, _ in tables])
 
 
 def usage_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame, warehouse) -> DataFrame:

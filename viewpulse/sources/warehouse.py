@@ -1,6 +1,7 @@
 """Warehouses the jobs publish to: a relational database over JDBC, the Spark catalog, or Parquet
 tables under a folder. All three replace a table by default and raise on failure; connection
-details always come from the caller."""
+details always come from the caller. ``reads_files`` tells jobs whether reading a published table
+back is as cheap as reading a staged Parquet copy."""
 
 from __future__ import annotations
 
@@ -23,6 +24,7 @@ class JdbcWarehouse:
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     options: dict[str, str] = field(default_factory=dict)
+    reads_files = False
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
         (df.write.format("jdbc").option("url", self.url).option("dbtable", table)
@@ -38,6 +40,7 @@ class CatalogWarehouse:
     """Tables of the Spark catalog, optionally inside one database."""
 
     database: str | None = None
+    reads_files = True
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}" if self.database else table
@@ -57,6 +60,7 @@ class ParquetWarehouse:
     """Tables stored as Parquet datasets under one folder."""
 
     root: str
+    reads_files = True
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
         df.write.mode(mode).parquet(dataset_path(self.root, table))

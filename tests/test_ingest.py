@@ -236,3 +236,27 @@ def test_log_union_keeps_every_row(spark, data_dir):
     root = f"{data_dir}/odd"
     union = iq.log_union(spark, root)
     assert union.count() == spark.read.parquet(f"{root}/tv_events.parquet").count() + iq.clean_events(spark, root).count()
+
+
+def test_read_log_folder_reads_top_level_log_files_only(spark, scratch_dir):
+    import os
+    import uuid
+
+    from viewpulse.sources.landing import read_log_folder
+
+    # Made-up landing files for the test: one ingest file with a blank line, and files to skip.
+    folder = f"{scratch_dir}/{uuid.uuid4().hex}"
+    os.makedirs(f"{folder}/archive")
+    files = {
+        "log_1.txt": "{'Mac': 'A'}\n\n{'Mac': 'B'}\n",
+        "log_2.txt": "{'Mac': 'C'}",
+        "Log_3.txt": "{'Mac': 'D'}\n",
+        "backup_4.txt": "{'Mac': 'E'}\n",
+        "archive/log_5.txt": "{'Mac': 'F'}\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_log_folder(spark, folder).collect())
+    assert got == [("log_1.txt", 1, "{'Mac': 'A'}"), ("log_1.txt", 2, ""), ("log_1.txt", 3, "{'Mac': 'B'}"),
+                   ("log_2.txt", 1, "{'Mac': 'C'}")]

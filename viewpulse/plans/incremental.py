@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators.ingest import clean_events
 from viewpulse.sources.decode import decode_records
-from viewpulse.sources.lake import path_exists
 from viewpulse.sources.landing import scan_log_lines
 from viewpulse.sources.tables import EVENT_COLUMNS
 
@@ -104,6 +103,3 @@ def lake_events(spark: SparkSession, lake_root: str, with_source: bool = False)
     cols = [*EVENT_COLUMNS, "file_name"] if with_source else list(EVENT_COLUMNS)
     return df.select(*cols)
 
-
-__all__ = ["committed_batches", "ingest_new_files", "ingested_files", "lake_events", "pending_lines",
-           "path_exists", "seed_lake", "write_batch"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.functions.parsing import strip_blank_and_control, whole_int
+from viewpulse.functions.parsing import whole_int
 
 LOG_FILE_PREFIX = "log"
 
@@ -31,7 +31,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines, blank lines included; a final newline does not add an empty line.
     """
     raw = (
-        spark.read.option("wholetext", True).text(f"{folder.rstrip('/')}/{LOG_FILE_PREFIX}*")
+        spark.read.text(f"{folder.rstrip('/')}/{LOG_FILE_PREFIX}*", wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
@@ -73,8 +73,3 @@ def read_subscriber_file(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )
 
-
-__all__ = [
-    "is_ingest_file", "read_log_folder", "read_subscriber_file", "scan_log_lines", "split_file_text",
-    "strip_blank_and_control", "subscriber_fields",
-]

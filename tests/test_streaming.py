@@ -63,7 +63,8 @@ def test_paired_stream_equals_batch_pairs(spark, data_dir, folder):
     src = f"{folder}/src"
     for i, part in enumerate(_split(events, 3)):
         part.write.parquet(f"{src}/p{i}")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
+    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1,
+                             policy=ev.SplitPolicy(hot_user_rows=50))
     want = ev.paired_sessions(events).select(*sj.PAIRED_STREAM_COLUMNS)
     assert _same(got, want)
 

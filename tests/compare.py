@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with reference SQL results run in DuckDB."""
+"""Row-set comparison of Spark results with expected-result SQL results run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every analytics report equals its reference SQL, run in DuckDB over the same tables."""
+"""Every analytics report equals its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

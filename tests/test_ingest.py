@@ -1,7 +1,7 @@
 """Raw landing data: decoding of Python dict literals, field parsing, and the cleaned lake rows.
 
 The cleaned rows are checked against a plain-Python reading of every landing line, and the
-subscriber file against reference SQL.
+subscriber file against expected-result SQL.
 """
 
 from __future__ import annotations

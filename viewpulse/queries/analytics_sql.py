@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics reports, over views named after the input tables.
+"""Expected-result SQL (DuckDB dialect) for the analytics reports, over views named after the input tables.
 
 Each constant states what one report returns, independently of the DataFrame code, and the tests
 compare the two. Names are the reports' names with an _SQL suffix.

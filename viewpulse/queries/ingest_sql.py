@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-file reports that SQL can state exactly."""
+"""Expected-result SQL (DuckDB dialect) for the landing-file reports that SQL can state exactly."""
 
 LOG_FILE_SCAN_SQL = """
 SELECT file_name, line_no, line FROM log_lines

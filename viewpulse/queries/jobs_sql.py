@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sinks and jobs whose results SQL can state: a sink's
+"""Expected-result SQL (DuckDB dialect) for the sinks and jobs whose results SQL can state: a sink's
 read-back equals the rows published, and a job's result lists the row count of each table."""
 
 from viewpulse.queries import analytics_sql as A

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming reports: once every row has arrived, each equals
+"""Expected-result SQL (DuckDB dialect) for the streaming reports: once every row has arrived, each equals
 the batch report over the whole table."""
 
 from viewpulse.queries import analytics_sql as A

@@ -260,3 +260,20 @@ def test_read_log_folder_reads_top_level_log_files_only(spark, scratch_dir):
     got = sorted((r.file_name, r.line_no, r.line) for r in read_log_folder(spark, folder).collect())
     assert got == [("log_1.txt", 1, "{'Mac': 'A'}"), ("log_1.txt", 2, ""), ("log_1.txt", 3, "{'Mac': 'B'}"),
                    ("log_2.txt", 1, "{'Mac': 'C'}")]
+
+
+def test_quarantine_holds_exactly_the_unreadable_lines(spark, data_dir, scratch_dir):
+    import uuid
+
+    from viewpulse.plans import jobs
+    from viewpulse.sources.lake import read_dataset
+    from viewpulse.sources.tables import read_subscriber_lines
+
+    root = f"{data_dir}/odd"
+    lake = f"{scratch_dir}/{uuid.uuid4().hex}"
+    lines = read_log_lines(spark, root)
+    jobs.ingest_job(spark, lines, read_subscriber_lines(spark, root), lake, quarantine=True)
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_dataset(spark, lake, jobs.QUARANTINE).collect())
+    want = sorted((r.file_name, r.line_no, r.line) for r in scan_log_lines(lines).collect() if not _py_decode(r.line)[0])
+    assert got == want
+    assert read_dataset(spark, lake, jobs.LAKE_EVENTS).count() == scan_log_lines(lines).count() - len(want)

@@ -43,3 +43,16 @@ def test_hot_users_are_bounded(spark, data_dir):
     assert len(ids) == 5
     counts = {r.user_id: r["count"] for r in ev.groupBy("user_id").count().collect()}
     assert min(counts[i] for i in ids) >= sorted(counts.values())[-5]
+
+
+@pytest.mark.parametrize("max_rows", [0, 1_000_000])
+def test_subscriber_join_with_split_heavy_boxes_matches_sql(spark, data_dir, max_rows):
+    from viewpulse.operators.joins import join_subscriber_events
+    from viewpulse.sources.tables import read_subscribers
+
+    root = f"{data_dir}/odd"
+    df = join_subscriber_events(read_subscribers(spark, root), read_events(spark, root),
+                                events.SplitPolicy(hot_user_rows=100), max_broadcast_rows=max_rows)
+    cols, expected = duck_rows(duck_connection(root), analytics_sql.SUBSCRIBER_EVENTS_SQL)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)

@@ -17,6 +17,7 @@ from viewpulse.operators import events as ev
 from viewpulse.operators import ingest as ing
 from viewpulse.operators import reports as rp
 from viewpulse.operators import users as us
+from viewpulse.operators.joins import join_subscriber_events
 from viewpulse.sources.decode import decode_records
 from viewpulse.sources.landing import scan_log_lines, subscriber_fields
 from viewpulse.sources.lake import read_dataset, write_dataset
@@ -33,13 +34,6 @@ def _result(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> DataFrame
     return spark.createDataFrame([(n, int(c)) for n, c in counts], RESULT_SCHEMA)
 
 
-def join_subscriber_events(subscribers: DataFrame, events: DataFrame) -> DataFrame:
-    """Events of subscribed users: one row per matching (subscriber row, event row) pair."""
-    return subscribers.join(events, "user_id", "inner").select(
-        "user_id", "device_type", "days", *[c for c in EVENT_COLUMNS if c != "user_id"]
-    )
-
-
 def ingest_job(spark: SparkSession, log_lines: DataFrame, subscriber_lines: DataFrame, lake_root: str,
                quarantine: bool = False) -> DataFrame:
     """Raw landing lines to the lake datasets df (events), df1 (subscribers) and df2 (their join).

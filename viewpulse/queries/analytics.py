@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import approx, events as ev, quality, reports as rp, users as us
+from viewpulse.operators.joins import join_subscriber_events
 from viewpulse.sources.tables import read_events, read_subscribers
 
 
@@ -44,12 +45,7 @@ def paired_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_events(spark: SparkSession, root: str) -> DataFrame:
     """Events of subscribed users, one row per matching (subscriber row, event row) pair."""
-    events = _events(spark, root)
-    subs = _subs(spark, root)
-    return subs.join(events, "user_id", "inner").select(
-        "user_id", "device_type", "days", "app_name", "log_id", "event", "item_id", "play_sec",
-        "session_ts", "millis",
-    )
+    return join_subscriber_events(_subs(spark, root), _events(spark, root))
 
 
 # Per-user tables.

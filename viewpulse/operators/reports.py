@@ -86,7 +86,8 @@ def avg_service_ratios(ratios: DataFrame) -> DataFrame:
     total = F.col("total_events").cast("decimal(20,0)")
     for col_name, count_col in (("avg_vod_ratio", "vod"), ("avg_iptv_ratio", "iptv"), ("avg_ts_ratio", "timeshift")):
         share = F.when(total > 0, F.col(count_col).cast("decimal(20,0)") / total).otherwise(F.lit(0).cast("decimal(20,0)"))
-        out.append(F.avg(share.cast("decimal(38,30)")).alias(col_name))
+        # 13 integer digits hold the sum of shares over any realistic number of boxes.
+        out.append(F.avg(share.cast("decimal(38,25)")).alias(col_name))
     avg = ratios.agg(*out)
     return avg.select(*[F.round(F.col(c), 3).cast("double").alias(c) for c in avg.columns])
 

@@ -174,3 +174,26 @@ def test_resent_file_is_a_new_file(spark, folder):
     inc.ingest_new_files(spark, lines.filter("file_name = 'log_a.txt'"), lake)
     inc.ingest_new_files(spark, lines, lake)
     assert inc.lake_events(spark, lake).count() == 2
+
+
+def test_behavior_tables_equal_the_standalone_reports(spark, data_dir, folder):
+    from viewpulse.operators import events as ev
+
+    root = f"{data_dir}/odd"
+    wh = ParquetWarehouse(f"{folder}/wh")
+    events, subs = read_events(spark, root), read_subscribers(spark, root)
+    jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging")
+    paired = ev.paired_sessions(events)
+    standalone = {
+        "dw_user_service_cnt": us.user_service_ratios(events),
+        "dw_vod_funnel_user": us.vod_funnel(events),
+        "dw_iptv_funnel_user": us.iptv_funnel(events),
+        "dw_user_sessions": us.user_sessions(paired),
+        "dw_explore_play": us.explore_play(events),
+        "dw_features": us.user_features(paired, subs),
+        "dw_inactive_hard": us.subscribers_without_events(subs, events),
+    }
+    for name, want in standalone.items():
+        got = wh.read(spark, name)
+        assert got.columns == want.columns, name
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

@@ -146,18 +146,27 @@ _JOINED_FEATURES: tuple[tuple[str, object], ...] = (
 )
 
 
-def user_behavior(paired: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
-    """One row per user with all behaviour features and the segment, before any subscriber join.
+def user_aggregates(paired: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
+    """Every per-user figure of the behaviour tables in one grouped aggregate over the paired log:
+    service counts and total, session statistics, explore and play counts, channel pairs, and the
+    VOD and channel funnel step counts. One row per user, the NULL user included as its own group.
 
-    All features come from one grouped aggregate over the paired log (one shuffle, combined
-    map-side), rather than one aggregate and one join per feature family.
+    The per-user tables of a job are projections of this one result, so the paired log is shuffled
+    once for all of them.
     """
-    agg = paired.groupBy("user_id").agg(
+    steps = [_count_if(F.col("event") == F.lit(ev)).alias(name) for name, ev in (*VOD_FUNNEL, *IPTV_FUNNEL)]
+    return paired.groupBy("user_id").agg(
         *_service_counts(_service(paired)),
         *_session_stats(rules),
         *_explore_counts(),
         F.count("iptv_session_sec").alias("iptv_sessions"),
+        *steps,
     )
+
+
+def behavior_from_aggregates(agg: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
+    """Behaviour features and segment from user_aggregates, with the joined features of the NULL
+    user set to 0."""
     known = F.col("user_id").isNotNull()
     zeroed = agg.select(
         "user_id", "vod", "iptv", "timeshift", "system", "other", "total_events",
@@ -166,6 +175,30 @@ def user_behavior(paired: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> Dat
     return _with_ratios(zeroed).withColumn("zapping_ratio", _zap_share()).withColumn("segment", rules.segment())
 
 
+def user_behavior(paired: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
+    """One row per user with all behaviour features and the segment, before any subscriber join."""
+    return behavior_from_aggregates(user_aggregates(paired, rules), rules)
+
+
+def service_ratios_from_aggregates(agg: DataFrame) -> DataFrame:
+    return _with_ratios(agg.select("user_id", *[n for n, _ in SERVICE_COUNT_COLUMNS], "total_events"))
+
+
+def sessions_from_aggregates(agg: DataFrame) -> DataFrame:
+    return agg.select("user_id", "total_watch_sec", "avg_session_sec", "num_sessions", "zapping_sessions")
+
+
+def explore_from_aggregates(agg: DataFrame) -> DataFrame:
+    return agg.select("user_id", "explore_events", "play_vod_cnt")
+
+
+def funnels_from_aggregates(agg: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The VOD and channel funnel tables: users with any event of the service, and their step counts."""
+    vod = agg.filter(F.col("vod") > 0).select("user_id", *[n for n, _ in VOD_FUNNEL])
+    iptv = agg.filter(F.col("iptv") > 0).select("user_id", *[n for n, _ in IPTV_FUNNEL])
+    return vod, iptv
+
+
 FEATURE_COLUMNS: tuple[str, ...] = (
     "user_id", "vod", "iptv", "timeshift", "system", "other", "total_events", "vod_ratio", "iptv_ratio",
     "ts_ratio", "total_watch_sec", "avg_session_sec", "num_sessions", "zapping_sessions", "device_type",
@@ -180,7 +213,11 @@ def user_features(paired: DataFrame, subscribers: DataFrame, rules: SegmentRules
     The subscriber side grows with the data, so the join is left to the planner (broadcast only when
     Spark's size estimate allows it, otherwise a shuffle join that AQE can split when skewed).
     """
-    behavior = user_behavior(paired, rules)
+    return features_from_behavior(user_behavior(paired, rules), subscribers)
+
+
+def features_from_behavior(behavior: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Join one-row-per-user behaviour features to every subscriber row of the user."""
     subs = subscribers.select("user_id", "device_type", "days")
     return behavior.join(subs, "user_id", "left").select(*FEATURE_COLUMNS)
 

@@ -93,9 +93,10 @@ def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame,
     """Publish the nine behaviour tables: base events, service counts, funnels, paired log, sessions,
     explore counts, features and hard-inactive subscribers.
 
-    The enriched event table and the paired log are written once and every other table is built
-    from those copies: from the published tables themselves when the warehouse stores files Spark
-    reads directly, else from Parquet copies under staging_root (for example with a JDBC warehouse).
+    The enriched event table and the paired log are written once: as the published tables when the
+    warehouse stores files Spark reads directly, else as Parquet copies under staging_root (for
+    example with a JDBC warehouse). One per-user aggregate of the paired log, staged as well, then
+    feeds all seven per-user tables, so the event-sized data is sorted once and aggregated once.
     """
     direct = getattr(warehouse, "reads_files", False)
 
@@ -109,17 +110,20 @@ def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame,
     counts = {}
     base, counts["dw_base_svc"] = materialize(ev.calendar_parts(events.select(*EVENT_COLUMNS)), "dw_base_svc", "base_svc")
     paired, counts["dw_paired_log"] = materialize(ev.pair_durations(ev.next_event(base, policy)), "dw_paired_log", "paired_log")
+    # One aggregate over the paired log feeds every per-user table; it has one row per user.
+    agg = _stage(us.user_aggregates(paired), staging_root, "user_aggregates")
+    vod_funnel, iptv_funnel = us.funnels_from_aggregates(agg)
     subs = subscribers.select("user_id", "device_type", "days")
     tables = [
         ("dw_base_svc", lambda: base),
-        ("dw_user_service_cnt", lambda: us.user_service_ratios(base)),
-        ("dw_vod_funnel_user", lambda: us.vod_funnel(base)),
-        ("dw_iptv_funnel_user", lambda: us.iptv_funnel(base)),
+        ("dw_user_service_cnt", lambda: us.service_ratios_from_aggregates(agg)),
+        ("dw_vod_funnel_user", lambda: vod_funnel),
+        ("dw_iptv_funnel_user", lambda: iptv_funnel),
         ("dw_paired_log", lambda: paired),
-        ("dw_user_sessions", lambda: us.user_sessions(paired)),
-        ("dw_explore_play", lambda: us.explore_play(base)),
-        ("dw_features", lambda: us.user_features(paired, subs)),
-        ("dw_inactive_hard", lambda: us.subscribers_without_events(subs, base)),
+        ("dw_user_sessions", lambda: us.sessions_from_aggregates(agg)),
+        ("dw_explore_play", lambda: us.explore_from_aggregates(agg)),
+        ("dw_features", lambda: us.features_from_behavior(us.behavior_from_aggregates(agg), subs)),
+        ("dw_inactive_hard", lambda: us.subscribers_without_events(subs, agg)),
     ]
     todo = [(n, b) for n, b in tables if counts.get(n, -1) < 0]
     counts.update(dict(_publish(spark, warehouse, todo, "behavior_job")))

@@ -109,3 +109,10 @@ def test_funnel_rejects_unknown_service(spark):
     events, _ = _example(spark)
     with pytest.raises(ValueError):
         us.funnel(events, "Timeshift")
+
+
+def test_conversion_of_empty_funnels_counts_zero_users(spark):
+    events, _ = _example(spark)
+    empty = events.limit(0)
+    assert tuple(rp.vod_conversion(us.vod_funnel(empty)).first()) == (0, 0, 0, 0, None, None, None)
+    assert tuple(rp.iptv_conversion(us.iptv_funnel(empty)).first()) == (0, 0, 0, None, None)

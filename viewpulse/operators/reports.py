@@ -95,9 +95,7 @@ def avg_service_ratios(ratios: DataFrame) -> DataFrame:
 def conversion(funnel: DataFrame, steps: tuple[str, ...], rates: tuple[tuple[str, str, str], ...],
                users: tuple[str, ...]) -> DataFrame:
     """Users with a positive count at each step, and step-to-step rates rounded to 4 decimals."""
-    counted = funnel.agg(
-        *[F.sum(F.when(F.col(s) > 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(u) for s, u in zip(steps, users)]
-    )
+    counted = funnel.agg(*[_count_if(F.col(s) > 0).alias(u) for s, u in zip(steps, users)])
     return counted.select(
         *users, *[rounded_ratio(F.col(num), F.col(den), 4).alias(name) for name, num, den in rates]
     )

@@ -277,3 +277,25 @@ def test_quarantine_holds_exactly_the_unreadable_lines(spark, data_dir, scratch_
     want = sorted((r.file_name, r.line_no, r.line) for r in scan_log_lines(lines).collect() if not _py_decode(r.line)[0])
     assert got == want
     assert read_dataset(spark, lake, jobs.LAKE_EVENTS).count() == scan_log_lines(lines).count() - len(want)
+
+
+def _py_subscriber_fields(line):
+    fixed = line.replace("\\t", "\t")
+    parts = fixed.split("\t")
+    days = None
+    if len(parts) > 1:
+        text = parts[1].strip("".join(chr(c) for c in range(33)) + "\x7f")
+        if re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** 31) <= int(text) < 2 ** 31:
+            days = int(text)
+    return parts[0], days
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.1"])
+def test_subscriber_fields_match_plain_python(spark, data_dir, dataset):
+    from viewpulse.sources.landing import subscriber_fields
+    from viewpulse.sources.tables import read_subscriber_lines
+
+    lines = read_subscriber_lines(spark, f"{data_dir}/{dataset}")
+    got = sorted(tuple(r) for r in subscriber_fields(lines).collect())
+    want = sorted((r.line_no, *_py_subscriber_fields(r.line)) for r in lines.collect())
+    assert got == want

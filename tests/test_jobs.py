@@ -142,7 +142,8 @@ def test_nightly_refresh_lists_all_outputs(spark, data_dir, folder):
     assert counts["dw_base_svc"] == counts["df"] == counts["dw_paired_log"]
 
 
-def test_incremental_ingest_survives_stops(spark, data_dir, folder):
+@pytest.mark.parametrize("max_broadcast_files", [0, 1000])
+def test_incremental_ingest_survives_stops(spark, data_dir, folder, max_broadcast_files):
     root = f"{data_dir}/sf0.001"
     lake = f"{folder}/lake"
     events = read_events(spark, root)
@@ -150,15 +151,15 @@ def test_incremental_ingest_survives_stops(spark, data_dir, folder):
     files = sorted(r.file_name for r in iq.log_file_scan(spark, root).select("file_name").distinct().collect())
     first_half = lines.filter(lines.file_name.isin(files[: len(files) // 2]))
     inc.seed_lake(spark, events, lake)
-    inc.ingest_new_files(spark, first_half, lake)
+    inc.ingest_new_files(spark, first_half, lake, max_broadcast_files=max_broadcast_files)
     # A run that wrote its batch but stopped before recording its files: the batch must not count.
-    pending = inc.pending_lines(spark, lines, lake)
+    pending = inc.pending_lines(spark, lines, lake, max_broadcast_files)
     from viewpulse.operators.ingest import clean_events
     from viewpulse.sources.decode import decode_records
 
     inc.write_batch(spark, clean_events(decode_records(pending), keep=("file_name",)), lake, "stopped")
-    inc.ingest_new_files(spark, lines, lake)
-    inc.ingest_new_files(spark, lines, lake)
+    inc.ingest_new_files(spark, lines, lake, max_broadcast_files=max_broadcast_files)
+    inc.ingest_new_files(spark, lines, lake, max_broadcast_files=max_broadcast_files)
     result = inc.lake_events(spark, lake)
     expected = events.unionByName(iq.clean_events(spark, root))
     assert result.count() == expected.count()

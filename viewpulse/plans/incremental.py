@@ -75,18 +75,33 @@ def ingested_files(spark: SparkSession, lake_root: str) -> DataFrame:
     return spark.read.parquet(*paths).select("file_name").distinct()
 
 
-def pending_lines(spark: SparkSession, log_lines: DataFrame, lake_root: str) -> DataFrame:
-    """Landing lines of ingest files that no committed batch recorded."""
-    return scan_log_lines(log_lines).join(ingested_files(spark, lake_root), "file_name", "left_anti")
+# Largest number of new file names broadcast to select their lines without shuffling the lines.
+MAX_BROADCAST_FILES = 200_000
 
 
-def ingest_new_files(spark: SparkSession, log_lines: DataFrame, lake_root: str, batch: str | None = None) -> str | None:
+def pending_lines(spark: SparkSession, log_lines: DataFrame, lake_root: str,
+                  max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Landing lines of ingest files that no committed batch recorded.
+
+    Only file names are compared against the record (a one-column read). When the new names number
+    at most max_broadcast_files, they are broadcast and the lines are selected map-side, so a run
+    never shuffles the landing history; a larger backlog takes a shuffle join instead.
+    """
+    scanned = scan_log_lines(log_lines)
+    new_files = scanned.select("file_name").distinct().join(ingested_files(spark, lake_root), "file_name", "left_anti")
+    if new_files.count() <= max_broadcast_files:
+        return scanned.join(F.broadcast(new_files), "file_name", "left_semi")
+    return scanned.join(new_files, "file_name", "left_semi")
+
+
+def ingest_new_files(spark: SparkSession, log_lines: DataFrame, lake_root: str, batch: str | None = None,
+                     max_broadcast_files: int = MAX_BROADCAST_FILES) -> str | None:
     """One run: clean the lines of files not ingested before, append them and record the files.
 
     Returns the committed batch id, or None when there was nothing new.
     """
     batch = batch or uuid.uuid4().hex
-    todo = pending_lines(spark, log_lines, lake_root)
+    todo = pending_lines(spark, log_lines, lake_root, max_broadcast_files)
     write_batch(spark, clean_events(decode_records(todo), keep=("file_name",)), lake_root, batch)
     if spark.read.parquet(_batch_path(lake_root, EVENTS_DIR, batch)).isEmpty():
         return None

@@ -6,7 +6,7 @@ result does not depend on floating-point representation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.taxonomy import IPTV, OTHER, SYSTEM, TIMESHIFT, VOD
@@ -164,6 +164,24 @@ def top_channels_by_viewing(paired: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_k(per_item, "channel_sec", k)
 
 
+def top_channels_by_hour(paired: DataFrame, k: int = 5) -> DataFrame:
+    """For each hour of day, the k channels with the most paired live viewing seconds.
+
+    Pairs are first summed per (hour, channel), so the ranking window sees one row per channel and
+    hour (at most the channel count per hour), never the events themselves. Ties go to the smaller
+    channel id.
+    """
+    per_channel = (
+        paired.filter(F.col("iptv_session_sec").isNotNull() & _real_item())
+        .groupBy("hour", "item_id")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.sum("iptv_session_sec").alias("channel_sec"))
+    )
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("channel_sec").desc(), F.col("item_id").asc()))
+    return per_channel.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "hour", "rank", "item_id", "pairs", "channel_sec"
+    )
+
+
 def zaps_by_hour(paired: DataFrame, zap_seconds: float = 60.0) -> DataFrame:
     """Channel pairs and zaps per hour of the start row, and the zap share."""
     agg = (

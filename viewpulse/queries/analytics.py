@@ -206,6 +206,10 @@ def top_channels_by_viewing(spark: SparkSession, root: str) -> DataFrame:
     return rp.top_channels_by_viewing(_paired(spark, root))
 
 
+def top_channels_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return rp.top_channels_by_hour(_paired(spark, root))
+
+
 def zaps_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return rp.zaps_by_hour(_paired(spark, root))
 

@@ -375,3 +375,14 @@ SELECT user_id, events, events / (SELECT count(*) FROM tv_events) AS event_share
 FROM (SELECT user_id, CAST(count(*) AS BIGINT) AS events, min(session_ts) AS first_ts, max(session_ts) AS last_ts
       FROM tv_events GROUP BY user_id)
 ORDER BY events DESC, user_id ASC NULLS LAST LIMIT 20"""
+
+TOP_CHANNELS_BY_HOUR_SQL = f"""
+WITH {PAIRED_CTE},
+per_channel AS (
+  SELECT hour, item_id, CAST(count(*) AS BIGINT) AS pairs, sum(iptv_session_sec) AS channel_sec
+  FROM paired WHERE iptv_session_sec IS NOT NULL AND item_id IS NOT NULL AND item_id <> ''
+  GROUP BY hour, item_id)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY channel_sec DESC, item_id) AS INTEGER) AS rank,
+       item_id, pairs, channel_sec
+FROM per_channel
+QUALIFY rank <= 5"""

@@ -88,11 +88,14 @@ def hot_users(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> list:
 
 
 def _is_hot(ids: list) -> Column:
+    """Row belongs to one of ids; a plain IN (plus IS NULL for the NULL user), so scans can push it
+    down. It is NULL rather than false for other NULL-user rows, which filters and when() treat as
+    false."""
     known = [u for u in ids if u is not None]
     cond = F.col("user_id").isin(*known) if known else F.lit(False)
     if any(u is None for u in ids):
         cond = cond | F.col("user_id").isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def next_event(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> DataFrame:

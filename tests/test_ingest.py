@@ -299,3 +299,19 @@ def test_subscriber_fields_match_plain_python(spark, data_dir, dataset):
     got = sorted(tuple(r) for r in subscriber_fields(lines).collect())
     want = sorted((r.line_no, *_py_subscriber_fields(r.line)) for r in lines.collect())
     assert got == want
+
+
+def test_read_subscriber_file(spark, scratch_dir):
+    import uuid
+
+    from viewpulse.sources.landing import read_subscriber_file, subscriber_fields
+
+    # Made-up subscriber file for the test, with a header and a backslash-t separator.
+    path = f"{scratch_dir}/{uuid.uuid4().hex}.txt"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("MAC\tdays\nBOX1AAAAAAAAAAAA\t29\nBOX2BBBBBBBBBBBB\\t 30 \n")
+    lines = read_subscriber_file(spark, path)
+    got = [tuple(r)[1:] for r in subscriber_fields(lines).orderBy("line_no").collect()]
+    assert got == [("MAC", None), ("BOX1AAAAAAAAAAAA", 29), ("BOX2BBBBBBBBBBBB", 30)]
+    clean = sorted(tuple(r) for r in ing.clean_subscribers(subscriber_fields(lines)).collect())
+    assert clean == [("AAAAAAAAAAAA", "BOX1", 29), ("BBBBBBBBBBBB", "BOX2", 30)]

@@ -198,3 +198,24 @@ def test_behavior_tables_equal_the_standalone_reports(spark, data_dir, folder):
         got = wh.read(spark, name)
         assert got.columns == want.columns, name
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_jdbc_warehouse_raises_when_it_cannot_publish(spark, data_dir):
+    from viewpulse.sources.warehouse import JdbcWarehouse
+
+    # No database is reachable under this made-up URL; publishing must fail loudly.
+    wh = JdbcWarehouse("jdbc:viewpulse-missing://nowhere/dw", {"user": "reader"})
+    with pytest.raises(Exception):
+        wh.write(us.user_event_counts(read_events(spark, f"{data_dir}/sf0.001")), "dw_event_count")
+
+
+def test_session_settings_select_the_warehouse(spark, folder):
+    from viewpulse.sources.warehouse import JDBC_URL_CONF, JdbcWarehouse, session_warehouse
+
+    assert isinstance(session_warehouse(spark, folder), ParquetWarehouse)
+    spark.conf.set(JDBC_URL_CONF, "jdbc:viewpulse-missing://nowhere/dw")
+    try:
+        wh = session_warehouse(spark, folder)
+        assert isinstance(wh, JdbcWarehouse) and wh.url.endswith("/dw")
+    finally:
+        spark.conf.unset(JDBC_URL_CONF)

@@ -93,24 +93,38 @@ def avg_service_ratios(ratios: DataFrame) -> DataFrame:
 
 
 def conversion(funnel: DataFrame, steps: tuple[str, ...], rates: tuple[tuple[str, str, str], ...],
-               users: tuple[str, ...]) -> DataFrame:
-    """Users with a positive count at each step, and step-to-step rates rounded to 4 decimals."""
-    counted = funnel.agg(*[_count_if(F.col(s) > 0).alias(u) for s, u in zip(steps, users)])
+               users: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Users with a positive count at each step, and step-to-step rates rounded to 4 decimals;
+    one row overall, or one row per value of the ``by`` columns."""
+    counts = [_count_if(F.col(s) > 0).alias(u) for s, u in zip(steps, users)]
+    counted = funnel.groupBy(*by).agg(*counts) if by else funnel.agg(*counts)
     return counted.select(
-        *users, *[rounded_ratio(F.col(num), F.col(den), 4).alias(name) for name, num, den in rates]
+        *by, *users, *[rounded_ratio(F.col(num), F.col(den), 4).alias(name) for name, num, den in rates]
     )
 
 
-def vod_conversion(vod_funnel: DataFrame) -> DataFrame:
+def vod_conversion(vod_funnel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return conversion(
         vod_funnel,
         ("enter_vod", "start_vod", "play_vod", "stop_vod"),
         (("enter_to_start", "users_start", "users_enter"), ("start_to_play", "users_play", "users_start"),
          ("play_to_stop", "users_stop", "users_play")),
         ("users_enter", "users_start", "users_play", "users_stop"),
+        by,
     )
 
 
+def vod_conversion_by_device_type(vod_funnel: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """VOD funnel conversion per subscriber device type.
+
+    Each funnel user counts under every device type it has a subscriber row for (repeated rows
+    once); users without a subscription drop out. The funnel has one row per user, so the join
+    never meets a heavy key.
+    """
+    pairs = subscribers.select("user_id", "device_type").distinct()
+    return vod_conversion(vod_funnel.join(pairs, "user_id", "inner"), by=("device_type",))
+
+
 def iptv_conversion(iptv_funnel: DataFrame) -> DataFrame:
     return conversion(
         iptv_funnel,

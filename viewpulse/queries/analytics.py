@@ -186,6 +186,10 @@ def vod_conversion(spark: SparkSession, root: str) -> DataFrame:
     return rp.vod_conversion(us.vod_funnel(_events(spark, root)))
 
 
+def vod_conversion_by_device_type(spark: SparkSession, root: str) -> DataFrame:
+    return rp.vod_conversion_by_device_type(us.vod_funnel(_events(spark, root)), _subs(spark, root))
+
+
 def iptv_conversion(spark: SparkSession, root: str) -> DataFrame:
     return rp.iptv_conversion(us.iptv_funnel(_events(spark, root)))
 

@@ -386,3 +386,18 @@ SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY channel_sec DESC
        item_id, pairs, channel_sec
 FROM per_channel
 QUALIFY rank <= 5"""
+
+VOD_CONVERSION_BY_DEVICE_TYPE_SQL = f"""
+WITH f AS ({VOD_FUNNEL_SQL}),
+p AS (SELECT DISTINCT user_id, device_type FROM subscribers),
+u AS (SELECT p.device_type,
+             CAST(count(*) FILTER (WHERE enter_vod > 0) AS BIGINT) AS users_enter,
+             CAST(count(*) FILTER (WHERE start_vod > 0) AS BIGINT) AS users_start,
+             CAST(count(*) FILTER (WHERE play_vod > 0) AS BIGINT) AS users_play,
+             CAST(count(*) FILTER (WHERE stop_vod > 0) AS BIGINT) AS users_stop
+      FROM f JOIN p ON f.user_id = p.user_id GROUP BY p.device_type)
+SELECT device_type, users_enter, users_start, users_play, users_stop,
+  CASE WHEN users_enter > 0 THEN ((20000 * users_start + users_enter) // (2 * users_enter)) / 10000.0 END AS enter_to_start,
+  CASE WHEN users_start > 0 THEN ((20000 * users_play + users_start) // (2 * users_start)) / 10000.0 END AS start_to_play,
+  CASE WHEN users_play > 0 THEN ((20000 * users_stop + users_play) // (2 * users_play)) / 10000.0 END AS play_to_stop
+FROM u"""

@@ -60,6 +60,7 @@ def table_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines and subscriber file to the lake datasets df, df1 and df2; one row per dataset."""
     lake = run_folder(spark, "lake")
     return jobs.ingest_job(spark, read_log_lines(spark, root), read_subscriber_lines(spark, root), lake)
 
@@ -72,12 +73,14 @@ def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the nine behaviour tables from tv_events and subscribers; one row per table."""
     folder = run_folder(spark, "behavior")
     return jobs.behavior_job(spark, read_events(spark, root), read_subscribers(spark, root),
                              _warehouse(spark, folder), f"{folder}/staging")
 
 
 def usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the six usage and tenure tables; one row per table."""
     folder = run_folder(spark, "usage")
     return jobs.usage_job(spark, read_events(spark, root), read_subscribers(spark, root), _warehouse(spark, folder))
 
@@ -93,6 +96,7 @@ def summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, behaviour, usage and summary jobs in order; the 31 (table, row count) rows."""
     folder = run_folder(spark, "nightly")
     return jobs.nightly_full_refresh(
         spark, read_log_lines(spark, root), read_subscriber_lines(spark, root), f"{folder}/lake",

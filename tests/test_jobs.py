@@ -94,7 +94,9 @@ def test_behavior_usage_and_summary_jobs(spark, data_dir, folder, warehouse_kind
     wh = warehouse_kind(f"{folder}/wh")
     events, subs = read_events(spark, root), read_subscribers(spark, root)
     assert _counts(jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging")) == _sql_counts(root, jobs_sql.BEHAVIOR_JOB_COUNTS_SQL)
-    assert _counts(jobs.usage_job(spark, events, subs, wh)) == _sql_counts(root, jobs_sql.USAGE_JOB_COUNTS_SQL)
+    assert _counts(jobs.usage_job(spark, events, subs, wh, f"{folder}/staging")) == _sql_counts(root, jobs_sql.USAGE_JOB_COUNTS_SQL)
+    for table, want in (("dw_usage_by_user", us.usage_by_user(events)), ("dw_event_count", us.user_event_counts(events))):
+        assert_same_rows([tuple(r) for r in wh.read(spark, table).collect()], [tuple(r) for r in want.collect()])
     first = _counts(jobs.summary_refresh_job(spark, wh))
     assert first == _sql_counts(root, jobs_sql.SUMMARY_REFRESH_COUNTS_SQL)
     segment_rows = sorted(tuple(r) for r in wh.read(spark, "dw_user_segment_summary").collect())

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewpulse.operators import events as ev
 from viewpulse.operators import ingest as ing
@@ -130,13 +131,30 @@ def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame,
     return _result(spark, [(n, counts[n]) for n, _ in tables])
 
 
-def usage_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame, warehouse) -> DataFrame:
-    """Publish the six usage and tenure tables."""
+def usage_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame, warehouse,
+              staging_root: str | None = None) -> DataFrame:
+    """Publish the six usage and tenure tables.
+
+    Rows per (user, event) and play time per user come from one staged aggregate at (user, event)
+    grain when a staging folder is given, so the event log is shuffled once for both tables.
+    """
+    if staging_root:
+        per_event = _stage(
+            events.groupBy("user_id", "event").agg(
+                F.count(F.lit(1)).alias("event_count"), F.sum(F.coalesce("play_sec", F.lit(0.0))).alias("play")
+            ),
+            staging_root, "user_event_usage",
+        )
+        by_user = lambda: per_event.groupBy("user_id").agg(F.sum("play").alias("total_playing_time"))
+        by_event = lambda: per_event.select("user_id", "event", "event_count")
+    else:
+        by_user = lambda: us.usage_by_user(events)
+        by_event = lambda: us.user_event_counts(events)
     tables = [
-        ("dw_usage_by_user", lambda: us.usage_by_user(events)),
+        ("dw_usage_by_user", by_user),
         ("dw_usage_by_device", lambda: us.usage_by_app(events)),
         ("dw_user_segment_count", lambda: us.tenure_segment_count(subscribers)),
-        ("dw_event_count", lambda: us.user_event_counts(events)),
+        ("dw_event_count", by_event),
         ("dw_active_days", lambda: us.active_days(events)),
         ("dw_content_diversity", lambda: us.content_diversity(events)),
     ]
@@ -180,6 +198,6 @@ def nightly_full_refresh(spark: SparkSession, log_lines: DataFrame, subscriber_l
     events = read_dataset(spark, lake_root, LAKE_EVENTS)
     subscribers = read_dataset(spark, lake_root, LAKE_SUBSCRIBERS)
     steps.append(behavior_job(spark, events, subscribers, warehouse, staging_root).collect())
-    steps.append(usage_job(spark, events, subscribers, warehouse).collect())
+    steps.append(usage_job(spark, events, subscribers, warehouse, staging_root).collect())
     steps.append(summary_refresh_job(spark, warehouse).collect())
     return _result(spark, [(r.table_name, r.row_count) for rows in steps for r in rows])

@@ -82,7 +82,8 @@ def behavior_job(spark: SparkSession, root: str) -> DataFrame:
 def usage_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the six usage and tenure tables; one row per table."""
     folder = run_folder(spark, "usage")
-    return jobs.usage_job(spark, read_events(spark, root), read_subscribers(spark, root), _warehouse(spark, folder))
+    return jobs.usage_job(spark, read_events(spark, root), read_subscribers(spark, root), _warehouse(spark, folder),
+                          f"{folder}/staging")
 
 
 def summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,7 @@ def summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, folder)
     events, subs = read_events(spark, root), read_subscribers(spark, root)
     jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging").collect()
-    jobs.usage_job(spark, events, subs, wh).collect()
+    jobs.usage_job(spark, events, subs, wh, f"{folder}/staging").collect()
     return jobs.summary_refresh_job(spark, wh)
 
 

@@ -78,3 +78,23 @@ def test_registered_approx_reports_run(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     for report in ("approx_usage_by_hour", "approx_users_by_month", "approx_top_items_by_users", "session_length_quantiles"):
         assert getattr(analytics, report)(spark, root).count() > 0
+
+
+def test_session_gaps_against_brute_force(spark, data_dir):
+    import math
+
+    from viewpulse.operators import users as us
+
+    linked = ev.next_event(read_events(spark, f"{data_dir}/sf0.001"))
+    got = {r.user_id: r for r in us.session_gaps(linked).collect()}
+    gaps = {}
+    for r in linked.filter("session_ts IS NOT NULL AND next_ts IS NOT NULL").collect():
+        gaps.setdefault(r.user_id, []).append(float(math.floor((r.next_ts - r.session_ts).total_seconds())))
+    assert got.keys() == gaps.keys()
+    for user, values in gaps.items():
+        row = got[user]
+        assert row.gaps == len(values) and row.max_gap_sec == max(values)
+        n = len(values)
+        for v, q in ((row.median_gap_sec, 0.5), (row.p90_gap_sec, 0.9)):
+            assert sum(x <= v for x in values) / n >= q - 0.01
+            assert sum(x < v for x in values) / n <= q + 0.01

@@ -276,6 +276,24 @@ def segment_by_tenure(
     )
 
 
+def session_gaps(linked: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per box, gaps in seconds between consecutive events that both have a time: their number, an
+    approximate median and 90th percentile (rank error at most 1/accuracy), and the exact maximum.
+
+    ``linked`` carries next_ts (see events.next_event). The quantiles come from mergeable summaries,
+    combined map-side, so a box with a very long log is never gathered into one task.
+    """
+    gap = (F.col("next_ts") - F.col("session_ts")).cast("bigint").cast("double")
+    timed = linked.filter(F.col("session_ts").isNotNull() & F.col("next_ts").isNotNull()).select("user_id", gap.alias("gap"))
+    agg = timed.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.percentile_approx("gap", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("gap").alias("max_gap_sec"),
+    )
+    return agg.select("user_id", "gaps", F.col("_q")[0].alias("median_gap_sec"), F.col("_q")[1].alias("p90_gap_sec"),
+                      "max_gap_sec")
+
+
 def usage_by_user(events: DataFrame) -> DataFrame:
     """Total reported play time per user."""
     return events.groupBy("user_id").agg(F.sum(F.coalesce("play_sec", F.lit(0.0))).alias("total_playing_time"))

@@ -258,6 +258,11 @@ def top_channels_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return rp.top_channels_by_hour(_paired(spark, root))
 
 
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per box: number, approximate median and 90th percentile, and maximum of gaps between events."""
+    return us.session_gaps(ev.next_event(_events(spark, root)))
+
+
 def zaps_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Channel pairs, zaps and zap share per hour."""
     return rp.zaps_by_hour(_paired(spark, root))

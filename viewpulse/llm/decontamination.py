@@ -18,7 +18,6 @@ which is replaced.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -27,23 +26,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import text_chunks
+from viewpulse.llm.common import separator_table, text_chunks, word_hashes
 
 WINDOW = 13
 GRAM = 7  # words of a fingerprint; a window holds WINDOW - GRAM + 1 of them
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
+SEPARATORS = separator_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 #: Characters of benchmark text sent to the tasks at once.
 BLOCK_CHARS = 20_000_000
 
 
-def item_words(text: str | None) -> list[str]:
-    return WORD.findall(text.translate(LOWER)) if text else []
+def plain_words(text: str | None) -> np.ndarray:
+    """Hashes of the text's words, never 0."""
+    return word_hashes(text, lower=True, separators=SEPARATORS) | np.uint64(1)
 
 
 def _grams(ids: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of width word ids; the largest value where a run holds an unknown word (0)."""
+    """Hash of each run of width words; the largest value where a run holds a word of no item (0)."""
     n = max(len(ids) - width + 1, 0)
     mixed, known = np.zeros(n, np.uint64), np.ones(n, bool)
     for k in range(width):
@@ -68,7 +67,7 @@ def _winnow(hashes: np.ndarray, run: int) -> np.ndarray:
 
 
 class ItemBlock:
-    """Test items ready for lookup: word ids, fingerprints, and the short items by length."""
+    """Test items ready for lookup: words, fingerprints, and the short items by length."""
 
     def __init__(self, items: list[tuple[str, str]]) -> None:
         self.items = items
@@ -78,10 +77,9 @@ class ItemBlock:
 
     @cached_property
     def index(self) -> tuple:
-        vocabulary: dict[str, int] = {}
         stream, owner, short = [0], [-1], {}
         for n, (_, text) in enumerate(self.items):
-            ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in item_words(text)]
+            ids = plain_words(text).tolist()
             if len(ids) >= WINDOW:
                 stream += [*ids, 0]
                 owner += [n] * len(ids) + [-1]
@@ -96,10 +94,11 @@ class ItemBlock:
             keys = _grams(np.array([x for ids, _ in entries for x in ids], np.uint64), length)[::length]
             by_key = np.argsort(keys, kind="stable")
             whole[length] = keys[by_key], [entries[i] for i in by_key]
-        return vocabulary, words, owners, hashes[at][order], at[order], whole
+        vocabulary = np.unique(np.concatenate([words, *[np.array(ids, np.uint64) for x in short.values() for ids, _ in x]]))
+        return vocabulary[vocabulary != 0], words, owners, hashes[at][order], at[order], whole
 
     def hits(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(first word, end, item number) of the windows of items found in a stream of word ids."""
+        """(first word, end, item number) of the windows of items found in a stream of words."""
         _, words, owners, keys, places, whole = self.index
         hashes = _grams(ids, GRAM)
         at = _winnow(hashes, WINDOW - GRAM + 1)
@@ -140,11 +139,11 @@ def _search(block: ItemBlock):
                                columns=["n_words", "stretches", "items"])
 
     def found(texts: pd.Series) -> Iterator[tuple[int, list, list]]:
-        number = block.index[0].get
-        streams = [np.array([number(w, 0) for w in item_words(t)] + [0], np.uint64) for t in texts]
+        streams = [np.append(plain_words(t), np.uint64(0)) for t in texts]
         bounds = np.cumsum([0, *map(len, streams)])
         rows = [(len(s) - 1, [], set()) for s in streams]
-        for first, end, item in block.hits(np.concatenate(streams)):
+        stream = np.concatenate(streams)
+        for first, end, item in block.hits(np.where(np.isin(stream, block.index[0]), stream, np.uint64(0))):
             n = int(np.searchsorted(bounds, first, "right")) - 1
             rows[n][1].append((int(first - bounds[n]), int(end - bounds[n])))
             rows[n][2].add(block.items[item][0])

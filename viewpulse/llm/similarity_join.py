@@ -19,21 +19,19 @@ any of its texts; rows without an id link with nothing; an empty table gives an
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import WordHashes, run_hashes, staged, text_chunks
+from viewpulse.llm.common import run_hashes, staged, text_chunks, word_hashes
 from viewpulse.llm.components import components
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 SKETCH_BITS = 512
 LARGEST_SET = 1 << 40
 
@@ -68,10 +66,10 @@ class Similarity:
         return int((different + 1) * self.spare) if different else 0
 
 
-def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles."""
-    found = WORD.findall(text.translate(LOWER)) if text else []
-    return np.unique(run_hashes(hashes.of(found), min(width, len(found)))) if found else np.empty(0, np.uint64)
+def shingles(text: str | None, width: int) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles; A-Z count as a-z."""
+    found = word_hashes(text, lower=True)
+    return np.unique(run_hashes(found, min(width, len(found)))) if len(found) else found
 
 
 def _part_hashes(tokens: np.ndarray, parts: int, size_class: int) -> np.ndarray:
@@ -89,19 +87,19 @@ def _part_hashes(tokens: np.ndarray, parts: int, size_class: int) -> np.ndarray:
 def _elements(docs: DataFrame, key: str, by: Similarity) -> DataFrame:
     """(doc, size, set, element, class): one row per document, and one per part of each distinct set.
 
-    The documents' own rows have no class. A task lists the parts of equal sets once.
+    The documents' own rows have class 0. A task lists the parts of equal sets once.
     """
     limits = by.limits()
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        seen: set[int] = set()
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 own, listed = [], []
                 for i, text in chunk.items():
-                    tokens, doc = shingles(text, by.width, hashes), batch["doc"][i]
-                    same = int(run_hashes(tokens, len(tokens))[0].astype(np.int64)) if len(tokens) else 0
-                    own.append((doc, len(tokens), same, None, None))
+                    tokens, doc = shingles(text, by.width), batch["doc"][i]
+                    same = xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
+                    own.append((doc, len(tokens), same, 0, 0))
                     if same in seen or not len(tokens) or pd.isna(doc):
                         continue
                     seen.add(same)
@@ -113,7 +111,7 @@ def _elements(docs: DataFrame, key: str, by: Similarity) -> DataFrame:
                 if listed:
                     n = [len(x) for _, _, x in listed]
                     yield pd.DataFrame({
-                        "doc": np.repeat([x[0] for x in listed], n), "size": None, "same": None,
+                        "doc": np.repeat(np.array([x[0] for x in listed], np.int64), n), "size": 0, "same": 0,
                         "element": np.concatenate([x[2] for x in listed]), "class": np.repeat([x[1] for x in listed], n)})
 
     return docs.select(F.col(key).cast("long").alias("doc"), "text").mapInPandas(
@@ -138,9 +136,8 @@ def _sets(docs: DataFrame, key: str, wanted: DataFrame, by: Similarity) -> DataF
     """(doc, size, tokens, sketch) of the wanted documents (doc)."""
     @F.pandas_udf("size long, tokens binary, sketch array<long>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame([row(shingles(text, by.width, hashes)) for chunk in text_chunks(batch) for text in chunk],
+            yield pd.DataFrame([row(shingles(text, by.width)) for chunk in text_chunks(batch) for text in chunk],
                                columns=["size", "tokens", "sketch"])
 
     def row(tokens: np.ndarray) -> tuple:
@@ -179,14 +176,14 @@ def _may_link(by: Similarity, a_size: str, b_size: str, a_sketch: str, b_sketch:
 def similar_groups(docs: DataFrame, key: str = "doc_id", by: Similarity = Similarity()) -> DataFrame:
     """(key, n_shingles, component_id) per row of docs; component_id is the smallest key reachable by links."""
     alike = F.count("*").over(Window.partitionBy("element"))
-    spread = F.coalesce("element", F.xxhash64("doc", "same"))  # documents' own rows need no common place
+    spread = F.when(F.col("class") == 0, F.xxhash64("doc", "same")).otherwise(F.col("element"))  # documents' own rows need no common place
     rows = staged(_elements(docs, key, by).withColumn("element", spread).withColumn("n", alike).filter(
-        "class IS NULL OR n > 1"), "set-elements")
-    own = rows.filter("class IS NULL").select("doc", "size", "same")
+        "class = 0 OR n > 1"), "set-elements")
+    own = rows.filter("class = 0").select("doc", "size", "same")
     equal = own.filter("doc IS NOT NULL AND size > 0").groupBy("same").agg(F.min("doc").alias("b"))
     copies = own.filter("size > 0").join(equal, "same").select(F.col("doc").alias("a"), "b").filter("a <> b")
 
-    prefixes = staged(_prefixes(rows.filter("class IS NOT NULL"), by), "set-prefixes")
+    prefixes = staged(_prefixes(rows.filter("class > 0"), by), "set-prefixes")
     sets = staged(_sets(docs, key, prefixes.select("doc").distinct(), by), "sets")
     centre = prefixes.groupBy("element").agg(F.min(F.struct("own", "doc")).alias("centre"))
     nearest = (prefixes.join(centre, "element").filter("doc <> centre.doc")

@@ -15,7 +15,6 @@ each other; an empty table gives an empty result. Other columns pass through.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import WordHashes, run_hashes, staged, text_chunks
+from viewpulse.llm.common import run_hashes, staged, text_chunks, word_hashes
 
 WINDOW = 50
 ANCHOR = 16  # words of an anchor
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = (1 << 63) - 1  # stands for a missing key
 
 
@@ -44,12 +42,12 @@ def window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
 def _anchors(rows: DataFrame, window: int) -> DataFrame:
     """(doc, row, anchor): the distinct anchors of each text."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
-                found = [np.unique(window_anchors(hashes.of(WORD.findall(text)), window)).view(np.int64) for text in chunk]
+                found = [np.unique(window_anchors(word_hashes(text), window)).view(np.int64) for text in chunk]
                 n = list(map(len, found))
-                yield pd.DataFrame({"doc": np.repeat(batch["doc"][chunk.index], n), "row": np.repeat(batch["row"][chunk.index], n),
+                yield pd.DataFrame({"doc": np.repeat(batch["doc"][chunk.index].to_numpy(), n),
+                                    "row": np.repeat(batch["row"][chunk.index].to_numpy(), n),
                                     "anchor": np.concatenate(found)})
 
     return rows.filter("text IS NOT NULL").select("doc", "row", "text").mapInPandas(find, "doc long, row int, anchor long")
@@ -58,17 +56,17 @@ def _anchors(rows: DataFrame, window: int) -> DataFrame:
 def _windows(rows: DataFrame, window: int) -> DataFrame:
     """(doc, row, start, window): the windows of each text whose anchor is among the row's anchors."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 starts, values = [], []
                 for i, text in chunk.items():
-                    own = hashes.of(WORD.findall(text))
+                    own = word_hashes(text)
                     shared = np.asarray(batch["anchors"][i], np.int64).view(np.uint64)
                     starts.append(np.flatnonzero(np.isin(window_anchors(own, window), shared)))
                     values.append(run_hashes(own, window)[starts[-1]].view(np.int64))
                 n = list(map(len, starts))
-                yield pd.DataFrame({"doc": np.repeat(batch["doc"][chunk.index], n), "row": np.repeat(batch["row"][chunk.index], n),
+                yield pd.DataFrame({"doc": np.repeat(batch["doc"][chunk.index].to_numpy(), n),
+                                    "row": np.repeat(batch["row"][chunk.index].to_numpy(), n),
                                     "start": np.concatenate(starts), "window": np.concatenate(values)})
 
     return rows.select("doc", "row", "text", "anchors").mapInPandas(find, "doc long, row int, start int, window long")
@@ -83,14 +81,14 @@ def _removal(window: int):
                                columns=["n_words", "n_removed", "kept"])
 
     def row(text: str | None, starts: np.ndarray | None) -> tuple[int, int, str]:
-        found = WORD.findall(text) if text else []
+        found = (text or "").encode("utf-8", "replace").split()
         if starts is None or not len(starts):
-            return len(found), 0, " ".join(found)
+            return len(found), 0, b" ".join(found).decode("utf-8")
         steps = np.zeros(len(found) + 1, np.int64)
         np.add.at(steps, starts, 1)
         np.add.at(steps, np.asarray(starts) + window, -1)
         gone = np.cumsum(steps[:-1]) > 0
-        return len(found), int(gone.sum()), " ".join(w for w, x in zip(found, gone) if not x)
+        return len(found), int(gone.sum()), b" ".join(w for w, x in zip(found, gone) if not x).decode("utf-8")
 
     return remove.asNondeterministic()
 

@@ -213,9 +213,10 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", by: Similarity = Similar
 
     Of several rows with the same key one stays; rows without a key all stay.
     """
-    groups = staged(similar_groups(docs, key, by).withColumnRenamed(key, "_key"), "similar-groups")
-    copies = groups.filter("_key <> component_id").select("_key").distinct()
-    left = docs.join(copies, F.col(key) == F.col("_key"), "left_anti")
-    repeated = groups.filter("_key IS NOT NULL").groupBy("_key").agg(F.count("*").alias("_n")).filter("_n > 1").select("_key")
-    same = F.col(key) == F.col("_key")
-    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates([key]))
+    groups = staged(similar_groups(docs, key, by), "similar-groups")
+    known = groups.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.max(F.col(key) != F.col("component_id")).alias("_copy"), F.count("*").alias("_rows"))
+    marks = staged(known.filter("_copy OR _rows > 1"), "similar-marks")  # few, so the texts can stay in place
+    marked = docs.join(marks, F.col(key) == F.col("_key"), "left").filter("NOT coalesce(_copy, false)")
+    once = marked.filter("_rows IS NULL").drop("_key", "_copy", "_rows")
+    return once.unionByName(marked.filter("_rows > 1").drop("_key", "_copy", "_rows").dropDuplicates([key]))

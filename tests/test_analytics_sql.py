@@ -24,35 +24,18 @@ def test_report_matches_sql(spark, data_dir, dataset, report):
     assert_same_rows([tuple(r) for r in df.collect()], expected, ordered=report in ORDERED)
 
 
-@pytest.mark.parametrize("policy", [
-    events.SplitPolicy(hot_user_rows=20),
-    events.SplitPolicy(hot_user_rows=100, max_hot_users=3),
-    events.SplitPolicy(hot_user_rows=0, max_hot_users=1_000_000),
-])
-def test_split_pairing_matches_sql(spark, data_dir, policy):
+@pytest.mark.parametrize("minutes", [1, 60, 1_000_000])
+def test_split_pairing_matches_sql(spark, data_dir, minutes):
     root = f"{data_dir}/odd"
-    df = events.paired_sessions(read_events(spark, root), policy)
+    df = events.paired_sessions(read_events(spark, root), minutes)
     cols, expected = duck_rows(duck_connection(root), analytics_sql.PAIRED_SESSIONS_SQL)
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 
 
-def test_hot_users_are_bounded(spark, data_dir):
-    ev = read_events(spark, f"{data_dir}/odd")
-    ids = events.hot_users(ev, events.SplitPolicy(hot_user_rows=0, max_hot_users=5))
-    assert len(ids) == 5
-    counts = {r.user_id: r["count"] for r in ev.groupBy("user_id").count().collect()}
-    assert min(counts[i] for i in ids) >= sorted(counts.values())[-5]
-
-
-@pytest.mark.parametrize("max_rows", [0, 1_000_000])
-def test_subscriber_join_with_split_heavy_boxes_matches_sql(spark, data_dir, max_rows):
-    from viewpulse.operators.joins import join_subscriber_events
-    from viewpulse.sources.tables import read_subscribers
-
-    root = f"{data_dir}/odd"
-    df = join_subscriber_events(read_subscribers(spark, root), read_events(spark, root),
-                                events.SplitPolicy(hot_user_rows=100), max_broadcast_rows=max_rows)
-    cols, expected = duck_rows(duck_connection(root), analytics_sql.SUBSCRIBER_EVENTS_SQL)
-    assert df.columns == cols
-    assert_same_rows([tuple(r) for r in df.collect()], expected)
+def test_rows_without_any_value_are_spread_over_buckets(spark):
+    schema = "user_id string, log_id string, event string, item_id string, session_ts timestamp_ntz, millis double"
+    empty = spark.range(1000).selectExpr("cast(null as string) user_id").selectExpr(
+        "user_id", *[f"cast(null as {x.split()[1]}) {x.split()[0]}" for x in schema.split(", ")[1:]])
+    largest, = empty.groupBy(events._bucket(60).alias("b")).count().agg({"count": "max"}).first()
+    assert largest <= 10

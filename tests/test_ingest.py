@@ -86,7 +86,7 @@ def _py_number(text):
     if text is None:
         return None
     t = text.strip(" ").replace(",", ".")
-    if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*|\s*[+-]?(nan|NaN|inf|Infinity)\s*", t):
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
         return None
     return float(t)
 
@@ -315,3 +315,21 @@ def test_read_subscriber_file(spark, scratch_dir):
     assert got == [("MAC", None), ("BOX1AAAAAAAAAAAA", 29), ("BOX2BBBBBBBBBBBB", 30)]
     clean = sorted(tuple(r) for r in ing.clean_subscribers(subscriber_fields(lines)).collect())
     assert clean == [("AAAAAAAAAAAA", "BOX1", 29), ("BBBBBBBBBBBB", "BOX2", 30)]
+
+
+@pytest.mark.parametrize("fields, expected", [
+    ("2026:06:01:07:01:59", dt.datetime(2026, 6, 1, 7, 1, 59)), ("2026:06:01:07:01:60", None),
+    ("0000:06:01:07:01:00", None), ("2026:06:01:07:01:00\n", None), ("2026:06:31:07:01:00", None),
+])
+def test_session_time_must_be_a_real_one(spark, fields, expected):
+    df = spark.createDataFrame([(f"AA:{fields}",)], "smm string")
+    assert df.select(parsing.session_timestamp(F.col("smm"))).first()[0] == expected
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("12,5", 12.5), (" -3 ", -3.0), ("1e2", 100.0), ("NaN", None), ("Infinity", None), ("12d", None), ("0x1p3", None), ("1.2,3", None),
+])
+def test_only_decimal_numbers_are_read(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(parsing.decimal_text(F.col("t")), parsing.play_seconds(F.col("t"))).first()
+    assert tuple(row) == (expected, expected or 0.0)

@@ -67,6 +67,6 @@ def _norm(rows):
 @given(st.lists(row, min_size=1, max_size=40))
 def test_split_pairing_matches_plain_rules(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
-    got = ev.paired_sessions(df, ev.SplitPolicy(hot_user_rows=0)).select(
+    got = ev.paired_sessions(df, 1).select(
         "user_id", "event", "session_ts", "next_event", "next_ts", "session_sec").collect()
     assert _norm([tuple(r) for r in got]) == _norm(_expected(rows))

@@ -77,10 +77,10 @@ def _by_user(df, cols):
     return {r.user_id: tuple(r[c] for c in cols) for r in df.collect()}
 
 
-@pytest.mark.parametrize("policy", [ev.DEFAULT_SPLIT, ev.SplitPolicy(hot_user_rows=1)])
-def test_worked_example(spark, policy):
+@pytest.mark.parametrize("minutes", [1, ev.BUCKET_MINUTES])
+def test_worked_example(spark, minutes):
     events, subs = _example(spark)
-    paired = ev.paired_sessions(events, policy)
+    paired = ev.paired_sessions(events, minutes)
     assert _by_user(us.user_service_counts(events), ["vod", "iptv", "timeshift", "system", "other", "total_events"]) == {
         "A": (3, 2, 0, 0, 0, 5), "B": (3, 2, 0, 0, 0, 5), "E": (0, 0, 0, 0, 1, 1)}
     assert _by_user(us.vod_funnel(events), ["enter_vod", "start_vod", "play_vod", "stop_vod"]) == {

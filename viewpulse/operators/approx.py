@@ -18,6 +18,7 @@ from viewpulse.operators.reports import _pivot_counts, _real_item, top_k
 
 # Relative standard deviation of the distinct-count sketches (1%, well inside a 5% tolerance).
 DISTINCT_RSD = 0.01
+SKETCH_BITS = 12  # of the small distinct-count sketches; about 1.6 % error
 # Accuracy of the quantile summaries: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES: tuple[tuple[str, float], ...] = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
@@ -43,8 +44,10 @@ def approx_users_by_month(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     )
 
 
-def approx_top_items_by_users(events: DataFrame, k: int = 10, rsd: float = DISTINCT_RSD) -> DataFrame:
-    per_item = events.filter(_real_item()).groupBy("item_id").agg(approx_users(rsd=rsd).alias("total_user"))
+def approx_top_items_by_users(events: DataFrame, k: int = 10) -> DataFrame:
+    # This sketch stays small for items with few users, unlike that of approx_count_distinct.
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    per_item = events.filter(_real_item()).groupBy("item_id").agg(users.alias("total_user"))
     return top_k(per_item, "total_user", k)
 
 

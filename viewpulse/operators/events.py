@@ -1,17 +1,15 @@
 """Event enrichment and start/stop pairing.
 
 ``next_event`` looks one event ahead within each user. A plain window partitioned by user would send all
-of one box's rows to one task, and a single demo or faulty box can send a large share of the log. So
-users with more rows than ``hot_user_rows`` are split into time buckets (one minute of session time, and
-for rows without a time one bucket per millisecond value). Each bucket is windowed on its own, and the
-first row of the following bucket is fed back in as a sentinel row, so the last row of every bucket still
-sees its true successor. The result is identical to an unsplit window for any split.
+of one box's rows to one task, and a single demo or faulty box can send a large share of the log. So every
+user's timeline is cut into buckets: hours of session time and, for rows without a time, ranges of the
+fields that order them. Each bucket is windowed on its own, and the first row of the following bucket is
+fed back in as a sentinel row, so the last row of every bucket still sees its true successor. The result
+is identical to an unsplit window for any bucket length.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +21,15 @@ from viewpulse.functions.timeparts import hour_of, minute_index, month_of, secon
 EVENT_ORDER: tuple[str, ...] = ("session_ts", "millis", "log_id", "event", "item_id", "play_sec", "app_name")
 
 
-@dataclass(frozen=True)
-class SplitPolicy:
-    """When to split a user's timeline into buckets.
-
-    hot_user_rows: users with more rows than this are split into buckets.
-    max_hot_users: at most this many of the largest users are split; their ids are fetched to the
-        driver and become an IN filter, so this bounds that list. Users beyond it keep one window
-        partition, which is still correct, only less balanced.
-    """
-
-    hot_user_rows: int = 2_000_000
-    max_hot_users: int = 10_000
-
-
-DEFAULT_SPLIT = SplitPolicy()
+BUCKET_MINUTES = 60
 
-_NULL_TS_BASE = -3_000_000_000_000_000_000  # buckets of rows without a time: below any real minute
-_NULL_TS_NULL_MILLIS = -4_000_000_000_000_000_000
-_NULL_TS_NAN_MILLIS = -2_000_000_000_000_000_000
+# Rows without a time come first, by millis. Their buckets lie below any real minute, in the same order.
+_NO_TIME = -3_000_000_000_000_000_000
+_NO_TIME_NO_MILLIS = -4_000_000_000_000_000_000
+_NO_TIME_NAN_MILLIS = -2_000_000_000_000_000_000
 _MILLIS_CLAMP = 100_000_000_000_000_000.0
+# Unreadable log lines give rows without any value. They are alike, so any of these buckets will do.
+_EMPTY_ROW_BUCKETS = 256
 
 
 def service_classify(events: DataFrame) -> DataFrame:
@@ -58,73 +45,34 @@ def calendar_parts(events: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(hot: Column) -> Column:
-    """Bucket of a row within its user: non-decreasing along EVENT_ORDER, constant for unsplit users."""
+def _bucket(minutes: int) -> Column:
+    """Bucket of a row within its user, non-decreasing along EVENT_ORDER."""
     ts, millis = F.col("session_ts"), F.col("millis")
+    empty = F.coalesce("log_id", "event", "item_id").isNull()
     clamped = F.greatest(F.least(millis, F.lit(_MILLIS_CLAMP)), F.lit(-_MILLIS_CLAMP))
+    no_millis = F.when(empty, F.pmod(F.monotonically_increasing_id(), F.lit(_EMPTY_ROW_BUCKETS))).otherwise(
+        _EMPTY_ROW_BUCKETS + F.when(F.col("log_id").isNull(), 0).otherwise(1 + F.ascii("log_id")))
     no_time = (
-        F.when(millis.isNull(), F.lit(_NULL_TS_NULL_MILLIS))
-        .when(F.isnan(millis), F.lit(_NULL_TS_NAN_MILLIS))
-        .otherwise(F.lit(_NULL_TS_BASE) + F.floor(clamped).cast("bigint"))
+        F.when(millis.isNull(), F.lit(_NO_TIME_NO_MILLIS) + no_millis)
+        .when(F.isnan(millis), F.lit(_NO_TIME_NAN_MILLIS))
+        .otherwise(F.lit(_NO_TIME) + F.floor(clamped).cast("bigint"))
     )
-    split = F.when(ts.isNull(), no_time).otherwise(minute_index(ts))
-    return F.when(hot, split).otherwise(F.lit(0).cast("bigint"))
+    return F.when(ts.isNull(), no_time).otherwise(F.floor(minute_index(ts) / minutes).cast("bigint"))
 
 
-def hot_users(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> list:
-    """User ids (None for the NULL user) with more rows than the threshold, largest first.
-
-    At most max_hot_users ids are returned, so the list fetched to the driver is bounded whatever
-    the size of the log. Counting reads only the user_id column and combines map-side.
-    """
-    rows = (
-        events.groupBy("user_id").count()
-        .filter(F.col("count") > policy.hot_user_rows)
-        .orderBy(F.col("count").desc(), F.col("user_id").asc_nulls_first())
-        .limit(policy.max_hot_users)
-        .collect()
-    )
-    return [r.user_id for r in rows]
-
-
-def _is_hot(ids: list) -> Column:
-    """Row belongs to one of ids; a plain IN (plus IS NULL for the NULL user), so scans can push it
-    down. It is NULL rather than false for other NULL-user rows, which filters and when() treat as
-    false."""
-    known = [u for u in ids if u is not None]
-    cond = F.col("user_id").isin(*known) if known else F.lit(False)
-    if any(u is None for u in ids):
-        cond = cond | F.col("user_id").isNull()
-    return cond
-
-
-def next_event(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> DataFrame:
+def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Add next_event and next_ts: the event and time of the same user's next row in EVENT_ORDER.
 
     NULL user_ids form one user. Both columns are NULL on a user's last row. The input's columns are
-    kept unchanged and in order. The ids of users to split are fetched first (a bounded list); when
-    there are none, the plan is a single window over one shuffle of the log.
+    kept unchanged and in order.
     """
     cols = events.columns
-    ids = hot_users(events, policy)
     order = [F.col(c).asc_nulls_first() for c in EVENT_ORDER]
     nxt_struct = F.struct("event", "session_ts")
-    if not ids:
-        w = Window.partitionBy("user_id").orderBy(*order)
-        nxt = F.lead(nxt_struct).over(w)
-        return events.select(*cols, nxt.alias("_next")).select(
-            *cols, F.col("_next.event").alias("next_event"), F.col("_next.session_ts").alias("next_ts")
-        )
-    hot = _is_hot(ids)
-    tagged = events.withColumn("_b", _bucket(hot)).withColumn("_sentinel", F.lit(0))
-    order_struct = F.struct(*[F.col(c) for c in EVENT_ORDER])
-    # First row of every bucket of a split user, and the next bucket's first row.
-    firsts = (
-        events.filter(hot)
-        .withColumn("_b", _bucket(F.lit(True)))
-        .groupBy("user_id", "_b")
-        .agg(F.min_by(nxt_struct, order_struct).alias("_first"))
-    )
+    tagged = events.withColumn("_b", _bucket(bucket_minutes)).withColumn("_sentinel", F.lit(0))
+    # First row of every bucket, and the next bucket's first row.
+    firsts = tagged.groupBy("user_id", "_b").agg(
+        F.min_by(nxt_struct, F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first"))
     by_bucket = Window.partitionBy("user_id").orderBy("_b")
     sentinels = (
         firsts.select("user_id", "_b", F.lead("_first").over(by_bucket).alias("_nx"))
@@ -162,6 +110,6 @@ def pair_durations(df: DataFrame) -> DataFrame:
     )
 
 
-def paired_sessions(events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT) -> DataFrame:
+def paired_sessions(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The paired event log: calendar parts, next event and the duration of each adjacent pair."""
-    return pair_durations(next_event(calendar_parts(events), policy))
+    return pair_durations(next_event(calendar_parts(events), bucket_minutes))

@@ -1,35 +1,18 @@
-"""Joins of the event log with per-box tables that stay balanced when a few boxes send a large
-share of the events."""
+"""Joins of the event log with per-box tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewpulse.operators.events import DEFAULT_SPLIT, SplitPolicy, hot_users
 from viewpulse.sources.tables import EVENT_COLUMNS
 
-# Largest number of per-box rows of heavy boxes that is broadcast to their events.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def join_subscriber_events(subscribers: DataFrame, events: DataFrame, policy: SplitPolicy = DEFAULT_SPLIT,
-                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_subscriber_events(subscribers: DataFrame, events: DataFrame) -> DataFrame:
     """Events of subscribed boxes: one row per matching (subscriber row, event row) pair.
 
-    Events of heavy boxes (see SplitPolicy) are joined map-side with a broadcast of those boxes'
-    subscriber rows, after checking that those rows number at most max_broadcast_rows; all other
-    events take a shuffle join. A heavy box therefore never lands in one join partition. NULL user
-    ids never match.
+    NULL user ids never match. Spark picks the join and splits the partition of a box that sends a large
+    share of the events (spark.sql.adaptive.skewJoin.enabled).
     """
-    subs = subscribers.select("user_id", "device_type", "days").filter(F.col("user_id").isNotNull())
-    out_cols = ["user_id", "device_type", "days", *[c for c in EVENT_COLUMNS if c != "user_id"]]
-    ids = [u for u in hot_users(events, policy) if u is not None]
-    if ids:
-        hot = F.col("user_id").isin(*ids)
-        hot_subs = subs.filter(hot)
-        if hot_subs.count() <= max_broadcast_rows:
-            heavy = events.filter(hot).join(F.broadcast(hot_subs), "user_id", "inner").select(*out_cols)
-            rest = events.filter(~hot).join(subs.filter(~hot), "user_id", "inner").select(*out_cols)
-            return heavy.unionByName(rest)
-    return subs.join(events, "user_id", "inner").select(*out_cols)
+    subs = subscribers.select("user_id", "device_type", "days")
+    return subs.join(events, "user_id", "inner").select(
+        "user_id", "device_type", "days", *[c for c in EVENT_COLUMNS if c != "user_id"])

@@ -80,7 +80,8 @@ def avg_service_ratios(ratios: DataFrame) -> DataFrame:
     """Unweighted mean of each user's service shares, rounded half up to 3 decimals.
 
     The shares are summed as exact decimals of the count quotients, so rounding sees the true mean
-    rather than a float approximation.
+    rather than a float approximation. Rounding to 15 decimals first restores means such as 1/16 that
+    repeating shares (1/3) miss by their last digit.
     """
     out = []
     total = F.col("total_events").cast("decimal(20,0)")
@@ -89,7 +90,7 @@ def avg_service_ratios(ratios: DataFrame) -> DataFrame:
         # 13 integer digits hold the sum of shares over any realistic number of boxes.
         out.append(F.avg(share.cast("decimal(38,25)")).alias(col_name))
     avg = ratios.agg(*out)
-    return avg.select(*[F.round(F.col(c), 3).cast("double").alias(c) for c in avg.columns])
+    return avg.select(*[F.round(F.round(F.col(c), 15), 3).cast("double").alias(c) for c in avg.columns])
 
 
 def conversion(funnel: DataFrame, steps: tuple[str, ...], rates: tuple[tuple[str, str, str], ...],

@@ -43,7 +43,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_file_text(files: DataFrame) -> DataFrame:
     """(file_name, file_mtime, value) whole-file rows to numbered lines."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return (
         files.select("file_name", "file_mtime", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
         .select("file_name", "file_mtime", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -61,7 +61,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of documents that share 90 % of their three-word shingles."""
-    by = similarity_join.Similarity(width=3, percent=90, spare=1.5)
+    by = similarity_join.Similarity(width=3, percent=90)
     return similarity_join.similar_groups(read_table(spark, root, "documents"), by=by)
 
 

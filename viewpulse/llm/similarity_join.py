@@ -40,12 +40,13 @@ LARGEST_SET = 1 << 40
 class Similarity:
     """What links two documents: shingles of width words that overlap by percent of their union.
 
-    spare: parts per set beyond the fewest possible, as a factor; more parts make rarer prefixes.
+    spare: parts per set as a multiple of the fewest possible. The surplus keeps common parts, such as empty
+    ones, out of the prefixes.
     """
 
     width: int = 5
     percent: int = 80
-    spare: float = 1.0
+    spare: float = 1.5
 
     def limits(self) -> list[int]:
         """Upper bounds of the size classes; sets that link are of the same or of neighbouring classes."""

@@ -125,6 +125,14 @@ def test_leaked_items_match_all_windows(spark, docs):
     assert sum(r.contaminated for r in got) > 2
 
 
+def test_a_document_at_the_limit_is_contaminated(spark):
+    item = " ".join(f"item{i}" for i in range(7))
+    rows = [(n, f"{item} " + " ".join(f"own{i}" for i in range(n - 7))) for n in (139, 140, 141)]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.n_words: r.contaminated for r in got} == {139: True, 140: True, 141: False}
+
+
 def test_token_counts_match_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 

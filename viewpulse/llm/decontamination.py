@@ -176,11 +176,11 @@ def item_blocks(items: DataFrame, key: str, limit: int = BLOCK_CHARS) -> Iterato
     yield ItemBlock(block)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, key: str = "item_id", min_share: float = 0.05) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, key: str = "item_id", min_percent: int = 5) -> DataFrame:
     """docs with n_words, n_hit, items (ids of the items found, sorted), n_items and contaminated.
 
     n_hit counts the words inside any occurrence of an item's window. A document is contaminated when
-    hit words make up min_share of its words or more.
+    hit words make up min_percent of its words or more.
     """
     out, names = docs, []
     for n, block in enumerate(item_blocks(items, key)):
@@ -194,5 +194,5 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "item_id",
     ids = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(x)["items"] for x in names]))))
     return (out.withColumns({"n_words": F.col(names[0])["n_words"], "n_hit": covered, "items": ids})
             .withColumn("n_items", F.size("items").cast("long"))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= min_share * F.col("n_words")))
+            .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
             .drop(*names))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.common import WHITE_SPACE, staged
 
-#: A line is boilerplate from this share of its host's pages on, if at least so many pages have it.
+#: A line is boilerplate if more than this share of its host's pages have it, and at least so many pages.
 MAX_SHARE = 0.1
 MIN_PAGES = 10
 

@@ -35,7 +35,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that a tenth or more of its source's documents carry."""
+    """Every document without the lines that more than a tenth of its source's documents carry."""
     cleaned = line_dedup.drop_boilerplate(read_table(spark, root, "documents"))
     return cleaned.select("doc_id", "source", "n_lines", "n_dropped", "text")
 

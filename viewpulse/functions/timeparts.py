@@ -48,3 +48,18 @@ def minute_index(ts: Column) -> Column:
         + F.hour(ts).cast("bigint") * F.lit(60)
         + F.minute(ts).cast("bigint")
     )
+
+
+def hour_index(ts: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of a wall-clock timestamp."""
+    return F.unix_date(F.to_date(ts)) * F.lit(24) + F.hour(ts)
+
+
+def hour_start(index: Column) -> Column:
+    """First moment of the hour that hour_index numbers."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), index)
+
+
+def just_before(ts: Column) -> Column:
+    """The last moment before ts, for spans that end before their end time."""
+    return ts - F.make_dt_interval(secs=F.lit("0.000001").cast("decimal(18,6)"))

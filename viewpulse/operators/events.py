@@ -60,15 +60,15 @@ def _bucket(minutes: int) -> Column:
     return F.when(ts.isNull(), no_time).otherwise(F.floor(minute_index(ts) / minutes).cast("bigint"))
 
 
-def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES, also: tuple[str, ...] = ()) -> DataFrame:
     """Add next_event and next_ts: the event and time of the same user's next row in EVENT_ORDER.
 
     NULL user_ids form one user. Both columns are NULL on a user's last row. The input's columns are
-    kept unchanged and in order.
+    kept unchanged and in order. also: further columns to take from the next row, as next_<column>.
     """
     cols = events.columns
     order = [F.col(c).asc_nulls_first() for c in EVENT_ORDER]
-    nxt_struct = F.struct("event", "session_ts")
+    nxt_struct = F.struct("event", "session_ts", *also)
     tagged = events.withColumn("_b", _bucket(bucket_minutes)).withColumn("_sentinel", F.lit(0))
     # First row of every bucket, and the next bucket's first row.
     firsts = tagged.groupBy("user_id", "_b").agg(
@@ -79,7 +79,7 @@ def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataF
         .filter(F.col("_nx").isNotNull())
         .select(
             "user_id", "_b",
-            F.col("_nx.event").alias("event"), F.col("_nx.session_ts").alias("session_ts"),
+            *[F.col(f"_nx.{c}").alias(c) for c in ("event", "session_ts", *also)],
             F.lit(1).alias("_sentinel"),
         )
     )
@@ -89,7 +89,8 @@ def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataF
     return (
         rows.select(*cols, "_sentinel", nxt.alias("_next"))
         .filter(F.col("_sentinel") == 0)
-        .select(*cols, F.col("_next.event").alias("next_event"), F.col("_next.session_ts").alias("next_ts"))
+        .select(*cols, F.col("_next.event").alias("next_event"), F.col("_next.session_ts").alias("next_ts"),
+                *[F.col(f"_next.{c}").alias(f"next_{c}") for c in also])
     )
 
 

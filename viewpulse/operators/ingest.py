@@ -69,3 +69,36 @@ def log_quality_report(decoded: DataFrame) -> DataFrame:
         F.sum("other").alias("other_event"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"),
     )
+
+
+def resent_log_files(lines: DataFrame) -> DataFrame:
+    """Files that repeat another file's lines under a new name, with the earliest such file.
+
+    Files are compared by the number of their lines and two sums of hashes over line numbers and texts, so
+    only hashes are shuffled and a file may have any size.
+    """
+    text = (F.col("line_no"), F.col("line").isNull(), F.col("line"))
+    hashed = lines.select("file_name", "file_mtime", F.xxhash64(*text).alias("a"), F.xxhash64(F.lit("second"), *text).alias("b"))
+    files = hashed.groupBy("file_name").agg(
+        F.min("file_mtime").alias("landed"), F.count("*").alias("line_count"),
+        F.sum(F.col("a").cast("decimal(20,0)")).alias("a"), F.sum(F.col("b").cast("decimal(20,0)")).alias("b"))
+    content = ["line_count", "a", "b"]
+    place = F.struct(F.col("landed").isNull().alias("unknown"), "landed", "file_name")
+    originals = files.groupBy(*content).agg(F.min(place)["file_name"].alias("original_file"), F.count("*").alias("files"))
+    return (files.join(originals.filter("files > 1"), content).filter("file_name <> original_file")
+            .select("file_name", "original_file", "line_count"))
+
+
+def merge_subscriber_snapshot(current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Registrations (user_id, device_type) of the list and of a newer snapshot, and what became of each.
+
+    change is kept, added or removed; days is the largest tenure in the snapshot, or in the list for
+    removed registrations.
+    """
+    both = current.select("user_id", "device_type", F.col("days").alias("old"), F.lit(None).cast("int").alias("new"),
+                          F.lit(True).alias("listed")).unionByName(
+        snapshot.select("user_id", "device_type", F.lit(None).cast("int").alias("old"), F.col("days").alias("new"),
+                        F.lit(False).alias("listed")))
+    change = (F.when(F.min("listed"), "removed").when(F.max("listed"), "kept").otherwise("added"))
+    days = F.when(F.min("listed"), F.max("old")).otherwise(F.max("new"))
+    return both.groupBy("user_id", "device_type").agg(days.alias("days"), change.alias("change"))

@@ -1,5 +1,5 @@
-"""Data-quality reports over the event log: names outside the taxonomy, and boxes that send an
-outsized share of the rows."""
+"""Data-quality reports over the event log: names outside the taxonomy, boxes that send an outsized share
+of the rows, and rows dated where they can't belong."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.taxonomy import OTHER, SERVICE_EVENTS, service_of
+from viewpulse.functions.timeparts import day_of, year_of
 
 TOP_BOXES = 20
+LAKE_START = "2026-03-01"
 
 
 def unknown_event_names(events: DataFrame) -> DataFrame:
@@ -37,3 +39,14 @@ def box_activity_share(events: DataFrame, k: int = TOP_BOXES) -> DataFrame:
     total = events.select(F.count(F.lit(1))).scalar()
     top = per_box.orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_last()).limit(k)
     return top.select("user_id", "events", (F.col("events") / total).alias("event_share"), "first_ts", "last_ts")
+
+
+def late_rows_by_day(events: DataFrame, lake_start: str = LAKE_START) -> DataFrame:
+    """Per day and box: rows of the lake's year dated before its span, and rows of any other year."""
+    ts = F.col("session_ts")
+    fault = year_of(ts) != int(lake_start[:4])
+    return (
+        events.filter(fault | (ts < F.lit(lake_start).cast("timestamp_ntz")))
+        .groupBy(day_of(ts).alias("day"), "user_id")
+        .agg(F.count_if(~fault).alias("late_rows"), F.count_if(fault).alias("clock_fault_rows"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import approx, events as ev, quality, reports as rp, users as us
+from viewpulse.operators import approx, audience, events as ev, quality, reports as rp, users as us
 from viewpulse.operators.joins import join_subscriber_events
 from viewpulse.sources.tables import read_events, read_subscribers
 
@@ -310,3 +310,30 @@ def unknown_event_names(spark: SparkSession, root: str) -> DataFrame:
 def box_activity_share(spark: SparkSession, root: str) -> DataFrame:
     """The twenty boxes sending the most rows, with their share of all rows."""
     return quality.box_activity_share(_events(spark, root))
+
+
+def late_rows_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and box, rows dated before the lake's span or in years that only a faulty clock gives."""
+    return quality.late_rows_by_day(_events(spark, root))
+
+
+# The audience over time.
+
+def channel_concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct boxes that had each channel open, per clock hour: the live audience curve."""
+    return audience.channel_concurrency_by_hour(_paired(spark, root))
+
+
+def channel_switches(spark: SparkSession, root: str) -> DataFrame:
+    """How often viewers went from one channel straight to another, to order the channel list."""
+    return audience.channel_switches(_events(spark, root))
+
+
+def peak_streams_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The most streams open at once, per day and service, to plan network capacity."""
+    return audience.peak_streams_by_day(_paired(spark, root))
+
+
+def viewing_sittings(spark: SparkSession, root: str) -> DataFrame:
+    """Each box's sittings at the TV, with events, catalogue searches and plays."""
+    return audience.viewing_sittings(_paired(spark, root))

@@ -401,3 +401,66 @@ SELECT device_type, users_enter, users_start, users_play, users_stop,
   CASE WHEN users_start > 0 THEN ((20000 * users_play + users_start) // (2 * users_start)) / 10000.0 END AS start_to_play,
   CASE WHEN users_play > 0 THEN ((20000 * users_stop + users_play) // (2 * users_play)) / 10000.0 END AS play_to_stop
 FROM u"""
+
+LATE_ROWS_BY_DAY_SQL = """
+SELECT CAST(session_ts AS DATE) AS day, user_id,
+       CAST(count(*) FILTER (WHERE year(session_ts) = 2026) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE year(session_ts) <> 2026) AS BIGINT) AS clock_fault_rows
+FROM tv_events WHERE year(session_ts) <> 2026 OR session_ts < TIMESTAMP '2026-03-01'
+GROUP BY 1, 2"""
+
+CHANNEL_CONCURRENCY_BY_HOUR_SQL = f"""
+WITH {PAIRED_CTE},
+hours AS (
+  SELECT item_id, user_id, unnest(generate_series(
+    date_trunc('hour', session_ts), greatest(session_ts, next_ts - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM paired
+  WHERE iptv_session_sec IS NOT NULL AND user_id IS NOT NULL AND item_id <> ''
+    AND year(session_ts) = 2026 AND year(next_ts) = 2026)
+SELECT item_id, hour_start, CAST(count(DISTINCT user_id) AS BIGINT) AS boxes FROM hours GROUP BY 1, 2"""
+
+CHANNEL_SWITCHES_SQL = """
+WITH nx AS (
+  SELECT *, lead(event) OVER w AS next_event, lead(session_ts) OVER w AS next_ts, lead(item_id) OVER w AS next_item
+  FROM tv_events WHERE user_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY session_ts ASC NULLS FIRST, millis ASC NULLS FIRST,
+               log_id ASC NULLS FIRST, event ASC NULLS FIRST, item_id ASC NULLS FIRST,
+               play_sec ASC NULLS FIRST, app_name ASC NULLS FIRST))
+SELECT item_id AS from_item_id, next_item AS to_item_id, CAST(count(*) AS BIGINT) AS switches,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS boxes
+FROM nx
+WHERE event = 'StopChannel' AND next_event = 'StartChannel' AND session_ts IS NOT NULL AND next_ts IS NOT NULL
+  AND item_id <> '' AND next_item <> '' AND item_id <> next_item
+GROUP BY 1, 2"""
+
+PEAK_STREAMS_BY_DAY_SQL = f"""
+WITH {PAIRED_CTE},
+streams AS (
+  SELECT CASE WHEN vod_session_sec IS NOT NULL THEN 'VOD' WHEN iptv_session_sec IS NOT NULL THEN 'IPTV' ELSE 'Timeshift' END AS service,
+         session_ts AS a, next_ts AS b
+  FROM paired
+  WHERE coalesce(vod_session_sec, iptv_session_sec, ts_session_sec) IS NOT NULL AND user_id IS NOT NULL
+    AND year(session_ts) = 2026 AND year(next_ts) = 2026 AND next_ts > session_ts),
+moments AS (
+  SELECT service, a AS t FROM streams
+  UNION SELECT service, unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM streams),
+counts AS (
+  SELECT m.service, m.t, count(*) AS n FROM moments m JOIN streams s ON s.service = m.service AND s.a <= m.t AND m.t < s.b GROUP BY 1, 2)
+SELECT CAST(t AS DATE) AS day, service, CAST(n AS BIGINT) AS peak_streams, t AS peak_ts
+FROM counts QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE), service ORDER BY n DESC, t) = 1"""
+
+VIEWING_SITTINGS_SQL = f"""
+WITH {PAIRED_CTE},
+taken AS (SELECT * FROM paired WHERE user_id IS NOT NULL AND year(session_ts) = 2026),
+gaps AS (
+  SELECT *, session_ts >= lag(session_ts) OVER w + INTERVAL 30 MINUTE
+            AND lag(coalesce(vod_session_sec, iptv_session_sec, ts_session_sec)) OVER w IS NULL AS fresh
+  FROM taken
+  WINDOW w AS (PARTITION BY user_id ORDER BY session_ts, millis ASC NULLS FIRST, log_id ASC NULLS FIRST, event ASC NULLS FIRST,
+               item_id ASC NULLS FIRST, play_sec ASC NULLS FIRST, app_name ASC NULLS FIRST)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY user_id ORDER BY session_ts) AS sitting FROM gaps)
+SELECT user_id, min(session_ts) AS start_ts, max(session_ts) AS end_ts, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event IN ('EnterSearchVOD', 'EnterFolderVOD', 'SearchVOD', 'EnterDetailVOD')) AS BIGINT) AS explore_events,
+       CAST(count(*) FILTER (WHERE event IN ('PlayVOD', 'StartVOD', 'StartChannel', 'StartTimeshift')) AS BIGINT) AS plays
+FROM numbered GROUP BY user_id, sitting"""

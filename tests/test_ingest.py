@@ -198,7 +198,7 @@ def test_subscriber_lines(spark):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-@pytest.mark.parametrize("report", ["log_file_scan", "subscriber_file_scan", "clean_subscribers"])
+@pytest.mark.parametrize("report", ["log_file_scan", "subscriber_file_scan", "clean_subscribers", "resent_log_files"])
 def test_landing_reports_match_sql(spark, data_dir, dataset, report):
     root = f"{data_dir}/{dataset}"
     df = getattr(iq, report)(spark, root)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 
+import duckdb
 import pytest
 
 from tests.compare import assert_same_rows, duck_connection, duck_rows
 from viewpulse.operators import reports as rp
 from viewpulse.operators import users as us
+from viewpulse.operators.events import service_classify
+from viewpulse.plans import daily_usage, jobs
 from viewpulse.plans import incremental as inc
-from viewpulse.plans import jobs
 from viewpulse.queries import ingest as iq
-from viewpulse.queries import jobs_sql
+from viewpulse.queries import analytics_sql, ingest_sql, jobs_sql
+from viewpulse.queries import jobs as jq
 from viewpulse.sources.catalog import replace_table
 from viewpulse.sources.lake import read_dataset, write_dataset
 from viewpulse.sources.tables import read_events, read_log_lines, read_subscriber_lines, read_subscribers
@@ -82,6 +85,19 @@ def _sql_counts(root, sql):
     return dict(rows)
 
 
+# Summary tables that are built from staged aggregates, and what they must equal.
+SUMMARY_TABLES = {
+    "dw_events_by_hour": analytics_sql.EVENTS_BY_HOUR_SQL,
+    "dw_usage_by_hour": analytics_sql.USAGE_BY_HOUR_SQL,
+    "dw_events_by_weekday": analytics_sql.EVENTS_BY_WEEKDAY_SQL,
+    "dw_usage_by_weekday": analytics_sql.USAGE_BY_WEEKDAY_SQL,
+    "dw_user_count_by_month": analytics_sql.USERS_BY_MONTH_SQL,
+    "dw_top_items_by_playtime": analytics_sql.TOP_ITEMS_BY_PLAYTIME_SQL,
+    "dw_top_items_by_userid": analytics_sql.TOP_ITEMS_BY_USERS_SQL,
+    "dw_total_events_by_service": analytics_sql.SERVICE_TOTALS_SQL,
+}
+
+
 class StagedParquetWarehouse(ParquetWarehouse):
     """A Parquet warehouse that jobs treat like a remote database, so they stage their copies."""
 
@@ -97,10 +113,15 @@ def test_behavior_usage_and_summary_jobs(spark, data_dir, folder, warehouse_kind
     assert _counts(jobs.usage_job(spark, events, subs, wh, f"{folder}/staging")) == _sql_counts(root, jobs_sql.USAGE_JOB_COUNTS_SQL)
     for table, want in (("dw_usage_by_user", us.usage_by_user(events)), ("dw_event_count", us.user_event_counts(events))):
         assert_same_rows([tuple(r) for r in wh.read(spark, table).collect()], [tuple(r) for r in want.collect()])
-    first = _counts(jobs.summary_refresh_job(spark, wh))
+    first = _counts(jobs.summary_refresh_job(spark, wh, f"{folder}/staging"))
     assert first == _sql_counts(root, jobs_sql.SUMMARY_REFRESH_COUNTS_SQL)
+    for table, sql in SUMMARY_TABLES.items():
+        cols, expected = duck_rows(duck_connection(root), sql)
+        got = wh.read(spark, table)
+        assert got.columns == cols, table
+        assert_same_rows([tuple(r) for r in got.collect()], expected)
     segment_rows = sorted(tuple(r) for r in wh.read(spark, "dw_user_segment_summary").collect())
-    assert _counts(jobs.summary_refresh_job(spark, wh)) == first
+    assert _counts(jobs.summary_refresh_job(spark, wh, f"{folder}/staging")) == first
     assert sorted(tuple(r) for r in wh.read(spark, "dw_user_segment_summary").collect()) == segment_rows
 
 
@@ -117,7 +138,7 @@ def test_failed_publish_names_the_table(spark, data_dir, folder):
     jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging")
     jobs.usage_job(spark, events, subs, wh)
     with pytest.raises(RuntimeError, match="dw_vod_conv"):
-        jobs.summary_refresh_job(spark, wh)
+        jobs.summary_refresh_job(spark, wh, f"{folder}/staging")
 
 
 def test_ingest_job_and_quarantine(spark, data_dir, folder):
@@ -140,8 +161,42 @@ def test_nightly_refresh_lists_all_outputs(spark, data_dir, folder):
     out = jobs.nightly_full_refresh(spark, read_log_lines(spark, root), read_subscriber_lines(spark, root),
                                     f"{folder}/lake", ParquetWarehouse(f"{folder}/wh"), f"{folder}/staging")
     counts = _counts(out)
-    assert len(counts) == 31
-    assert counts["dw_base_svc"] == counts["df"] == counts["dw_paired_log"]
+    assert counts["df"] == iq.log_file_scan(spark, root).count()
+    con = duckdb.connect()
+    for view, dataset in (("tv_events", "df"), ("subscribers", "df1"), ("joined", "df2")):
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{folder}/lake/{dataset}/*.parquet')")
+    expected = dict(con.execute("\nUNION ALL\n".join([
+        "SELECT 'df', count(*) FROM tv_events", "SELECT 'df1', count(*) FROM subscribers",
+        "SELECT 'df2', count(*) FROM subscribers s JOIN tv_events e ON s.user_id = e.user_id",
+        jobs_sql.BEHAVIOR_JOB_COUNTS_SQL, jobs_sql.USAGE_JOB_COUNTS_SQL, jobs_sql.SUMMARY_REFRESH_COUNTS_SQL,
+    ])).fetchall())
+    assert len(expected) == 31 and counts == expected
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_merged_usage_equals_usage_of_all_rows(spark, data_dir, folder, dataset):
+    root = f"{data_dir}/{dataset}"
+    lines, halves = read_log_lines(spark, root), "pmod(hash(file_name), 2) = 0"
+    daily_usage.start_table(spark, read_events(spark, root), folder)
+    daily_usage.merge_new_files(spark, lines.filter(halves), folder)
+    daily_usage.merge_new_files(spark, lines, folder)
+    daily_usage.merge_new_files(spark, lines, folder)
+    everything = service_classify(iq.log_union(spark, root)).selectExpr("to_date(session_ts) day", "*")
+    expected = everything.groupBy("day", "user_id", "service").agg({"*": "count", "play_sec": "sum"})
+    got = daily_usage.read_usage(spark, folder)
+    assert got.columns == ["day", "user_id", "service", "events", "play_sec"]
+    columns = ["day", "user_id", "service", "count(1)", "sum(play_sec)"]
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.select(
+        *[f"`{c}`" for c in columns]).collect()])
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_merged_subscriber_list(spark, data_dir, dataset):
+    root = f"{data_dir}/{dataset}"
+    got = jq.subscriber_snapshot_merge(spark, root)
+    cols, expected = duck_rows(duck_connection(root), ingest_sql.SUBSCRIBER_SNAPSHOT_MERGE_SQL)
+    assert got.columns == cols
+    assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
 def test_incremental_ingest_survives_stops(spark, data_dir, folder):

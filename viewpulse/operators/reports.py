@@ -57,6 +57,31 @@ def usage_by_key(base: DataFrame, key: str) -> DataFrame:
     )
 
 
+def usage_by_user_and_time(base: DataFrame) -> DataFrame:
+    """Rows per service column for each box and (year, month, weekday, hour): what the time reports need."""
+    return base.groupBy("user_id", year_of(F.col("session_ts")).alias("year"), "month", "weekday", "hour").agg(*_pivot_counts())
+
+
+def usage_by_item_and_user(events: DataFrame) -> DataFrame:
+    """play_sec summed per item and box: what the item reports need."""
+    return events.filter(_real_item()).groupBy("item_id", "user_id").agg(F.sum("play_sec").alias("play_sec"))
+
+
+def _summed_pivots() -> list[Column]:
+    return [F.sum(name).alias(name) for name, _ in PIVOT_SERVICES]
+
+
+def summed_events_by_key(times: DataFrame, key: str) -> DataFrame:
+    """events_by_key from the rows of usage_by_user_and_time."""
+    return times.groupBy(key).agg(*_summed_pivots())
+
+
+def summed_usage_by_key(times: DataFrame, key: str) -> DataFrame:
+    """usage_by_key from the rows of usage_by_user_and_time."""
+    return times.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        *_summed_pivots(), F.count_distinct("user_id").alias("user_count"))
+
+
 def users_by_month(events: DataFrame) -> DataFrame:
     """Distinct known users per (year, month) of session time; NULL times form one group."""
     ts = F.col("session_ts")
@@ -76,6 +101,13 @@ def service_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def service_totals_from_counts(counts: DataFrame) -> DataFrame:
+    """service_totals from the per-box service counts."""
+    names = (("total_vod_events", "vod"), ("total_iptv_events", "iptv"), ("total_ts_events", "timeshift"),
+             ("total_system_events", "system"), ("total_other_events", "other"))
+    return counts.agg(*[F.sum(column).alias(name) for name, column in names])
+
+
 def avg_service_ratios(ratios: DataFrame) -> DataFrame:
     """Unweighted mean of each user's service shares, rounded half up to 3 decimals.
 

@@ -26,7 +26,7 @@ EVENTS_DIR, MANIFEST_DIR = "events", "manifest"
 SEED_BATCH = "seed"
 
 
-def _batch_path(lake_root: str, kind: str, batch: str) -> str:
+def batch_path(lake_root: str, kind: str, batch: str) -> str:
     return f"{lake_root.rstrip('/')}/{kind}/batch={batch}"
 
 
@@ -46,16 +46,16 @@ def committed_batches(spark: SparkSession, lake_root: str) -> list[str]:
     return sorted(batches)
 
 
-def _commit(spark: SparkSession, lake_root: str, batch: str) -> None:
-    written = spark.read.parquet(_batch_path(lake_root, EVENTS_DIR, batch))
+def record_files(written: DataFrame, lake_root: str, batch: str) -> None:
+    """Commit a batch by recording the file names of its written rows."""
     (written.select("file_name").filter(F.col("file_name").isNotNull()).distinct()
-     .write.mode("overwrite").parquet(_batch_path(lake_root, MANIFEST_DIR, batch)))
+     .write.mode("overwrite").parquet(batch_path(lake_root, MANIFEST_DIR, batch)))
 
 
 def write_batch(spark: SparkSession, rows: DataFrame, lake_root: str, batch: str) -> None:
     """Write a batch of event rows (8 columns plus file_name) without committing it."""
     rows.select(*EVENT_COLUMNS, F.col("file_name").cast("string")).write.mode("overwrite").parquet(
-        _batch_path(lake_root, EVENTS_DIR, batch)
+        batch_path(lake_root, EVENTS_DIR, batch)
     )
 
 
@@ -64,12 +64,12 @@ def seed_lake(spark: SparkSession, events: DataFrame, lake_root: str) -> None:
     if SEED_BATCH in committed_batches(spark, lake_root):
         return
     write_batch(spark, events.withColumn("file_name", F.lit(None).cast("string")), lake_root, SEED_BATCH)
-    _commit(spark, lake_root, SEED_BATCH)
+    record_files(spark.read.parquet(batch_path(lake_root, EVENTS_DIR, SEED_BATCH)), lake_root, SEED_BATCH)
 
 
 def ingested_files(spark: SparkSession, lake_root: str) -> DataFrame:
     batches = committed_batches(spark, lake_root)
-    paths = [_batch_path(lake_root, MANIFEST_DIR, b) for b in batches]
+    paths = [batch_path(lake_root, MANIFEST_DIR, b) for b in batches]
     if not paths:
         return spark.createDataFrame([], "file_name string")
     return spark.read.parquet(*paths).select("file_name").distinct()
@@ -88,15 +88,16 @@ def ingest_new_files(spark: SparkSession, log_lines: DataFrame, lake_root: str,
     batch = batch or uuid.uuid4().hex
     todo = pending_lines(spark, log_lines, lake_root)
     write_batch(spark, clean_events(decode_records(todo), keep=("file_name",)), lake_root, batch)
-    if spark.read.parquet(_batch_path(lake_root, EVENTS_DIR, batch)).isEmpty():
+    written = spark.read.parquet(batch_path(lake_root, EVENTS_DIR, batch))
+    if written.isEmpty():
         return None
-    _commit(spark, lake_root, batch)
+    record_files(written, lake_root, batch)
     return batch
 
 
 def lake_events(spark: SparkSession, lake_root: str, with_source: bool = False) -> DataFrame:
     """All committed event rows of the lake."""
-    paths = [_batch_path(lake_root, EVENTS_DIR, b) for b in committed_batches(spark, lake_root)]
+    paths = [batch_path(lake_root, EVENTS_DIR, b) for b in committed_batches(spark, lake_root)]
     if not paths:
         raise FileNotFoundError(f"no committed batch under {lake_root}")
     df = spark.read.parquet(*paths)

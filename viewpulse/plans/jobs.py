@@ -161,25 +161,29 @@ def usage_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame, wa
     return _result(spark, _publish(spark, warehouse, tables, "usage_job"))
 
 
-def summary_refresh_job(spark: SparkSession, warehouse) -> DataFrame:
+def summary_refresh_job(spark: SparkSession, warehouse, staging_root: str) -> DataFrame:
     """Rebuild the thirteen summary tables from the published behaviour and usage tables.
 
-    Each summary is built from base tables only (never from another summary), so any subset can be
-    rerun after a failure and every rerun gives the same tables.
+    No summary is built from another, so every rerun gives the same tables. The base event table is read
+    twice, for a staged aggregate per box and hour and for one per item and box; the reports over time and
+    items are built from these.
     """
     def t(name: str) -> DataFrame:
         return warehouse.read(spark, name)
 
+    times = _stage(rp.usage_by_user_and_time(t("dw_base_svc")), staging_root, "user_times")
+    items = _stage(rp.usage_by_item_and_user(t("dw_base_svc")), staging_root, "item_users")
+
     tables = [
         ("dw_active_days_summary", lambda: rp.active_days_histogram(t("dw_active_days"))),
-        ("dw_events_by_hour", lambda: rp.events_by_key(t("dw_base_svc"), "hour")),
-        ("dw_usage_by_hour", lambda: rp.usage_by_key(t("dw_base_svc"), "hour")),
-        ("dw_events_by_weekday", lambda: rp.events_by_key(t("dw_base_svc"), "weekday")),
-        ("dw_usage_by_weekday", lambda: rp.usage_by_key(t("dw_base_svc"), "weekday")),
-        ("dw_user_count_by_month", lambda: rp.users_by_month(t("dw_base_svc"))),
-        ("dw_top_items_by_playtime", lambda: rp.top_items_by_playtime(t("dw_base_svc"))),
-        ("dw_top_items_by_userid", lambda: rp.top_items_by_users(t("dw_base_svc"))),
-        ("dw_total_events_by_service", lambda: rp.service_totals(t("dw_base_svc"))),
+        ("dw_events_by_hour", lambda: rp.summed_events_by_key(times, "hour")),
+        ("dw_usage_by_hour", lambda: rp.summed_usage_by_key(times, "hour")),
+        ("dw_events_by_weekday", lambda: rp.summed_events_by_key(times, "weekday")),
+        ("dw_usage_by_weekday", lambda: rp.summed_usage_by_key(times, "weekday")),
+        ("dw_user_count_by_month", lambda: times.groupBy("year", "month").agg(F.count_distinct("user_id").alias("user_count"))),
+        ("dw_top_items_by_playtime", lambda: rp.top_items_by_playtime(items)),
+        ("dw_top_items_by_userid", lambda: rp.top_items_by_users(items)),
+        ("dw_total_events_by_service", lambda: rp.service_totals_from_counts(t("dw_user_service_cnt"))),
         ("dw_avg_ratio_by_service", lambda: rp.avg_service_ratios(t("dw_user_service_cnt"))),
         ("dw_vod_conv", lambda: rp.vod_conversion(t("dw_vod_funnel_user"))),
         ("dw_iptv_conv", lambda: rp.iptv_conversion(t("dw_iptv_funnel_user"))),
@@ -199,5 +203,5 @@ def nightly_full_refresh(spark: SparkSession, log_lines: DataFrame, subscriber_l
     subscribers = read_dataset(spark, lake_root, LAKE_SUBSCRIBERS)
     steps.append(behavior_job(spark, events, subscribers, warehouse, staging_root).collect())
     steps.append(usage_job(spark, events, subscribers, warehouse, staging_root).collect())
-    steps.append(summary_refresh_job(spark, warehouse).collect())
+    steps.append(summary_refresh_job(spark, warehouse, staging_root).collect())
     return _result(spark, [(r.table_name, r.row_count) for rows in steps for r in rows])

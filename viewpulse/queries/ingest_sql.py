@@ -18,3 +18,20 @@ FROM fields"""
 CLEAN_SUBSCRIBERS_SQL = f"""
 SELECT substr(device_id, 5, 12) AS user_id, substr(device_id, 1, 4) AS device_type, days
 FROM ({SUBSCRIBER_FILE_SCAN_SQL}) WHERE length(device_id) = 16"""
+
+RESENT_LOG_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, min(file_mtime) AS landed, list([CAST(line_no AS VARCHAR), line] ORDER BY line_no, line) AS content
+  FROM log_lines WHERE starts_with(file_name, 'log') AND NOT contains(file_name, '/') GROUP BY file_name),
+ranked AS (
+  SELECT file_name, CAST(len(content) AS BIGINT) AS line_count, first(file_name) OVER (PARTITION BY content ORDER BY landed, file_name) AS original_file
+  FROM files)
+SELECT file_name, original_file, line_count FROM ranked WHERE file_name <> original_file"""
+
+SUBSCRIBER_SNAPSHOT_MERGE_SQL = f"""
+WITH snapshot AS (SELECT user_id, device_type, max(days) AS days FROM ({CLEAN_SUBSCRIBERS_SQL}) GROUP BY ALL),
+listed AS (SELECT user_id, device_type, max(days) AS days FROM subscribers GROUP BY ALL)
+SELECT coalesce(s.user_id, l.user_id) AS user_id, coalesce(s.device_type, l.device_type) AS device_type,
+       CASE WHEN s.user_id IS NULL THEN l.days ELSE s.days END AS days,
+       CASE WHEN s.user_id IS NULL THEN 'removed' WHEN l.user_id IS NULL THEN 'added' ELSE 'kept' END AS change
+FROM snapshot s FULL JOIN listed l ON s.user_id = l.user_id AND s.device_type = l.device_type"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewpulse.operators import ingest as ing
 from viewpulse.operators import reports as rp
 from viewpulse.operators import users as us
+from viewpulse.plans import daily_usage, jobs
 from viewpulse.plans import incremental as inc
-from viewpulse.plans import jobs
+from viewpulse.queries.ingest import clean_subscribers
 from viewpulse.sources.catalog import replace_table
 from viewpulse.sources.lake import read_dataset, write_dataset
 from viewpulse.sources.tables import read_events, read_log_lines, read_subscriber_lines, read_subscribers
@@ -93,7 +95,7 @@ def summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     events, subs = read_events(spark, root), read_subscribers(spark, root)
     jobs.behavior_job(spark, events, subs, wh, f"{folder}/staging").collect()
     jobs.usage_job(spark, events, subs, wh, f"{folder}/staging").collect()
-    return jobs.summary_refresh_job(spark, wh)
+    return jobs.summary_refresh_job(spark, wh, f"{folder}/staging")
 
 
 def nightly_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -113,3 +115,22 @@ def incremental_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     inc.ingest_new_files(spark, lines, lake)
     inc.ingest_new_files(spark, lines, lake)
     return inc.lake_events(spark, lake)
+
+
+def daily_usage_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Usage per day, box and service: start the table from tv_events, merge the landing files, read it."""
+    folder = run_folder(spark, "daily-usage")
+    daily_usage.start_table(spark, read_events(spark, root), folder)
+    daily_usage.merge_new_files(spark, read_log_lines(spark, root), folder)
+    return daily_usage.read_usage(spark, folder)
+
+
+def subscriber_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the newer subscriber file into the list, removed registrations included, as a new table.
+
+    The list it starts from stays as it is, so a failed merge loses nothing.
+    """
+    lake = run_folder(spark, "subscribers")
+    merged = ing.merge_subscriber_snapshot(read_subscribers(spark, root), clean_subscribers(spark, root))
+    write_dataset(merged, lake, "subscribers")
+    return read_dataset(spark, lake, "subscribers")

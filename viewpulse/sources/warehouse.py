@@ -17,13 +17,15 @@ class JdbcWarehouse:
     """Tables in a relational database reached over JDBC.
 
     ``properties`` carries user, password and driver; ``options`` carries write tuning such as
-    batchsize, numPartitions or truncate. Reads keep wall-clock timestamps unshifted
-    (preferTimestampNTZ).
+    batchsize, numPartitions or truncate. ``read_options`` has options by table name; partitionColumn,
+    lowerBound, upperBound and numPartitions there let many tasks read a large table, which otherwise comes
+    over one connection. Reads keep wall-clock timestamps unshifted (preferTimestampNTZ).
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, dict[str, str]] = field(default_factory=dict)
     reads_files = False
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
@@ -32,7 +34,8 @@ class JdbcWarehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return (spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
-                .option("preferTimestampNTZ", "true").options(**self.properties).load())
+                .option("preferTimestampNTZ", "true").options(**self.properties)
+                .options(**self.read_options.get(table, {})).load())
 
 
 @dataclass(frozen=True)

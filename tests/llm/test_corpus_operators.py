@@ -104,6 +104,13 @@ def test_similar_groups_match_all_pairs(docs, width, percent):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_copies_of_book_length_are_linked(spark):
+    book = [f"w{i}" for i in range(100_000)]
+    rows = [(1, " ".join(book)), (2, " ".join([*book[:50_000], "changed", *book[50_001:]])), (3, " ".join(book[:50_000]))]
+    got = similarity_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), by=similarity_join.Similarity(3, 90))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_leaked_items_match_all_windows(spark, docs):
     lines = [_words(t) for _, t, *_ in _documents()]
     items = [(1, " ".join(lines[20][2:40])), (2, "TWO, words!"), (3, None), (4, "!!"), (5, " ".join(lines[30][:13])), (6, "not there at all")]

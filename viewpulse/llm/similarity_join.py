@@ -124,13 +124,13 @@ def _prefixes(shared: DataFrame, by: Similarity) -> DataFrame:
 
     own: how many of its parts no other document has.
     """
-    limits = by.limits()[:100]  # sets of more than a billion shingles don't occur
+    limits = by.limits()
     parts = F.get(F.array(*[F.lit(by.parts(x)) for x in limits]), F.col("class"))
     prefix = F.get(F.array(*[F.lit(by.most_different(2 * x) + 1) for x in limits]), F.col("class"))
     per_doc = shared.groupBy("doc", "class").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("parts"))
     counted = per_doc.withColumn("own", parts - F.size("parts")).withColumn("length", prefix - F.col("own"))
     return counted.filter("length > 0").select(
-        "doc", "own", F.explode(F.slice("parts", F.lit(1), F.col("length"))["element"]).alias("element"))
+        "doc", "own", F.explode(F.slice("parts", F.lit(1), F.col("length").cast("int"))["element"]).alias("element"))
 
 
 def _sets(docs: DataFrame, key: str, wanted: DataFrame, by: Similarity) -> DataFrame:

@@ -146,12 +146,13 @@ def test_token_counts_match_a_unigram_tokenizer():
     rng = random.Random(5)
     scores = {c: -rng.randint(6, 9) / 1 for c in "▁abcd"}
     scores |= {"".join(rng.choices("abcd", k=rng.randint(2, 4))): -float(rng.randint(3, 9)) for _ in range(60)} | {"▁ab": -2.0}
+    scores |= {"▁▁": -7.0, "▁▁▁▁": -6.0, "▁▁▁▁▁▁▁▁": -5.0}
     lowest = min(scores.values())
     pieces = [("<unk>", lowest), *((f"<0x{b:02X}>", lowest) for b in range(256)), *scores.items()]
     known = Tokenizer(models.Unigram(pieces, 0, True))
-    known.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
+    known.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
     counter = token_counts.PieceCounter(scores)
-    texts = ["", " ", "  a", "ab\n\ncd é😀 x", *("".join(rng.choices("abcd \né", k=rng.randint(1, 80))) for _ in range(300))]
+    texts = ["", " ", "  a", "ab\n\ncd é😀 x", "a\n    ab\n         cd  ", *(" ".join(rng.choices(["", "ab", "c\n"], k=40)) for _ in range(50)), *("".join(rng.choices("abcd \né", k=rng.randint(1, 80))) for _ in range(300))]
     assert [counter.text(t) for t in texts] == [len(known.encode(t, add_special_tokens=False).ids) for t in texts]
     assert counter.text(None) == 0
 

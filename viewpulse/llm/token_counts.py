@@ -8,7 +8,8 @@ Ties and unknown characters follow the public unigram tokenizers: of equally goo
 last piece starts first wins; a character without a piece of its own may also stand alone, at the lowest
 score minus 10, and then counts one token for each of its UTF-8 bytes.
 
-A piece never spans two words, so each distinct word is split once per task and its count reused. Defined
+A piece may hold several spaces but none after a letter, so each distinct word, with all the spaces before
+it, is split once per task and its count reused. Defined
 results for odd input: NULL text has no tokens, empty text none either, and every character of a text
 counts, however long; repeated rows count alike, and an empty table gives an empty result.
 """
@@ -89,7 +90,10 @@ class PieceCounter(dict):
         marked = text.replace(" ", WORD_START)
         if marked[0] != WORD_START:
             marked = WORD_START + marked
-        parts = marked.replace(WORD_START, f" {WORD_START}").replace("\n", " \n ").split(" ")
+        parts = marked.replace(WORD_START, f" {WORD_START}")
+        for _ in range(2):  # the first pass joins the marks of a run in pairs, the second joins the pairs
+            parts = parts.replace(f"{WORD_START} {WORD_START}", WORD_START * 2)
+        parts = parts.replace("\n", " \n ").split(" ")
         return sum(map(self.__getitem__, parts))
 
 

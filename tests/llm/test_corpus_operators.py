@@ -202,6 +202,11 @@ def test_article_text_without_the_rest_of_the_page(spark):
     assert (got[20], got[21], got[22]) == ("", "plain < text", "")
 
 
+def test_text_after_deep_nesting_stays():
+    page = f"<body><div><article><p>first</p>{'<div>' * 250}deep{'</div>' * 250}<p>last</p></article></div><p>outside</p>"
+    assert html_text.article_text(page, ("html", "body", "div", "article")) == "first\ndeep\nlast"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -21,6 +21,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -75,6 +76,14 @@ def _outside(label: str, in_article: bool) -> bool:
 def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], int, str, bool]]:
     """(path of labels, element number, text, whether in a link) of each piece of text, in order."""
     path, number, count, links = ["html"], [0], 0, 0
+    tags, opened = ["html"], Counter()  # all open elements, also those too deep for the path
+
+    def close() -> str:
+        tag = tags.pop()
+        opened[tag] -= 1
+        del path[len(tags):], number[len(tags):]
+        return tag
+
     for token in TOKEN.finditer(page):
         _, closing, tag, attributes, text = token.groups()
         if text:
@@ -89,17 +98,19 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], int, str, bool]]:
                 yield tuple(path), number[-1], " ", False
             continue
         links, count = 0, count + 1
-        tags = [x.partition(".")[0] for x in path]
         if closing:
-            if tag in tags[1:]:
-                at = len(tags) - 1 - tags[::-1].index(tag)
-                del path[at:], number[at:]
+            while opened[tag] and close() != tag:
+                pass
             number[-1] = count
             continue
-        while len(path) > 1 and (tags[len(path) - 1] == "p" or tags[len(path) - 1] in ENDS_OPEN.get(tag, ())):
-            path.pop(), number.pop()
+        while len(tags) > 1 and (tags[-1] == "p" or tags[-1] in ENDS_OPEN.get(tag, ())):
+            close()
         number[-1] = count  # text after a child element is another block
-        if tag != "html" and len(path) < MAX_DEPTH:
+        if tag == "html":
+            continue
+        tags.append(tag)
+        opened[tag] += 1
+        if len(path) < MAX_DEPTH:
             path.append(_label(tag, attributes))
             number.append(count)
 

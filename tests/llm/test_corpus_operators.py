@@ -73,6 +73,12 @@ def test_site_lines_go_and_others_stay(spark):
     assert out[100].text == "other 0\nMenu"
 
 
+def test_site_lines_go_on_small_hosts_too(spark):
+    rows = [(100 * n + i, f"own {i}\nMenu" + "\nrare" * (i < 3), "en", f"host{n}", 0) for n in (1, 3, 9, 20, 30) for i in range(n)]
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [out[100 * n] for n in (1, 3, 9, 20, 30)] == ["own 0\nMenu\nrare", "own 0", "own 0", "own 0", "own 0\nrare"]
+
+
 def test_repeated_passages_match_all_windows(docs):
     rows = [(substring_dedup.LAST if r.doc_id is None else r.doc_id, _words(r.text)) for r in docs.collect()]
     first = {}

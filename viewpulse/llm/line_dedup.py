@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.common import WHITE_SPACE, staged
 
-#: A line is boilerplate if more than this share of its host's pages have it, and at least so many pages.
+#: A line is boilerplate if more than this share of its host's pages have it, and at least so many pages:
+#: two pages with the same lines may be a text and its copy, and would both be emptied.
 MAX_SHARE = 0.1
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

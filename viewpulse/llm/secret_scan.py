@@ -1,6 +1,7 @@
 """Finding leaked secrets, with a random forest that removes false positives.
 
-Long words with the look of keys are candidates. Most are none: card numbers, commit ids, placeholders, long
+Long runs of characters with the look of keys are candidates, also inside code and JSON without spaces, and
+so are shorter values behind a keyword or between user and host of an address. Most are none: card numbers, commit ids, placeholders, long
 ordinary words. A forest trained on labelled findings judges each by its length, the changes between kinds
 of characters, how much of it common words of the corpus explain, the path of the document, and the
 neighbouring words. Everything runs as Spark expressions and Spark's own forest.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm.common import words
 
 MIN_LENGTH = 16
+MIN_NAMED_LENGTH = 4  # of values behind a keyword, and of passwords in addresses
 DICTIONARY_WORDS = 300
 MAX_FINDINGS = 100_000  # labelled findings that a forest is trained on
 MEASURES = ["length", "transitions", "digits", "dictionary"]
@@ -30,6 +32,18 @@ CONTEXT = ["path", "before", "before2", "after"]
 #: A candidate: key characters only, with a digit or very long.
 CANDIDATE = r"^(?=[^0-9]*[0-9]|.{24})[A-Za-z0-9+/_=.~-]+$"
 
+KEYWORDS = ("password", "passwd", "passphrase", "passcode", "pass", "pwd", "secret", "token", "key", "credential", "credentials")
+KEYWORD = "(?i:" + "|".join(KEYWORDS) + ")"
+_KEY, _QUOTE, _END = "[A-Za-z0-9+/_.~-]", r"[\\\"'`]", r"\s\\\"'`,;(){}<>\[\]&"
+
+#: The parts of a text: values behind a keyword, passwords before a host, long keys, signs of assignment, other words.
+PART = "|".join([
+    rf"(?<={KEYWORD}{_QUOTE}{{0,2}}\s?[=:]{{1,2}}>?\s?{_QUOTE}{{0,2}})[^{_END}=:>][^{_END}]*",
+    rf"(?<=:)[^{_END}:/@]+(?=@)",
+    rf"{_KEY}{{{MIN_LENGTH},}}(?:={{1,2}}(?![A-Za-z0-9+/_.~=-]))?",
+    "[=:]+>?|@",
+    rf"(?:(?!{_KEY}{{{MIN_LENGTH}}})[^{_END}=:@|])+"])
+
 
 def _bare(word: Column) -> Column:
     """The word without quotes and punctuation around it."""
@@ -37,16 +51,41 @@ def _bare(word: Column) -> Column:
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", path: str = "source") -> DataFrame:
-    """(key, place, value, path, before2, before, after): place is the value's word number in the text."""
+    """(key, place, value, path, before2, before, after): place is the value's word number in the text.
+
+    The neighbours are the parts next to the value, whether spaces stand between them or not.
+    """
     split = docs.select(F.col(key), F.col(path).alias("path"), words(F.col("text")).alias("_words"))
-    places = F.filter(F.transform("_words", lambda w, i: F.when(F.length(w) >= MIN_LENGTH, i)), lambda i: i.isNotNull())
-    found = split.withColumn("place", F.explode(places)).withColumn("value", _bare(F.get("_words", F.col("place"))))
 
-    def near(step: int) -> Column:
-        return F.lower(F.get("_words", F.col("place") + step))
+    def may_hold(word: Column, i: Column) -> Column:
+        last = F.get("_words", i - 1)
+        return ((F.length(word) >= MIN_LENGTH) | F.contains(word, F.lit("=")) | F.contains(word, F.lit(":"))
+                | F.coalesce(F.endswith(last, F.lit("=")) | F.endswith(last, F.lit(":")) | F.endswith(last, F.lit("=>"))
+                             | F.lower(last).isin(*KEYWORDS), F.lit(False)))
+
+    def word(step: int) -> Column:
+        return F.get("_words", F.col("place") + step)
 
-    return found.filter((F.length("value") >= MIN_LENGTH) & F.col("value").rlike(CANDIDATE)).select(
-        key, "place", "value", "path", near(-2).alias("before2"), near(-1).alias("before"), near(1).alias("after"))
+    def parts(*columns: Column) -> Column:
+        return F.regexp_extract_all(F.concat_ws(" ", *columns), F.lit(PART), F.lit(0))
+
+    def near(step: int) -> Column:
+        return F.lower(F.get("_parts", F.col("_at") + step))
+
+    places = F.filter(F.transform("_words", lambda w, i: F.when(may_hold(w, i), i)), lambda i: i.isNotNull())
+    found = split.withColumn("place", F.explode(places)).select(
+        key, "path", "place", parts(word(-3), word(-2), word(-1), word(0), word(1)).alias("_parts"),
+        F.size(parts(word(-3), word(-2), word(-1))).alias("_from"),
+        F.size(parts(word(-3), word(-2), word(-1), word(0))).alias("_to"))
+    own = F.filter(F.transform("_parts", lambda _, i: i), lambda i: (i >= F.col("_from")) & (i < F.col("_to")))
+    values = found.withColumn("_at", F.explode(own)).select(
+        key, "place", _bare(F.get("_parts", F.col("_at"))).alias("value"), "path",
+        near(-2).alias("before2"), near(-1).alias("before"), near(1).alias("after"))
+    assigned = F.col("before").rlike("^[=:]+>?$") & F.col("before2").rlike(f"{KEYWORD}$")
+    follows = F.col("before").rlike(f"{KEYWORD}$") & F.col("value").rlike("[0-9]")
+    in_address = (F.col("before") == ":") & (F.col("after") == "@")
+    long = (F.length("value") >= MIN_LENGTH) & F.col("value").rlike(CANDIDATE)
+    return values.filter(long | (F.length("value") >= MIN_NAMED_LENGTH) & F.coalesce(assigned | follows | in_address, F.lit(False)))
 
 
 def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> list[str]:

@@ -208,6 +208,14 @@ def test_article_text_without_the_rest_of_the_page(spark):
     assert (got[20], got[21], got[22]) == ("", "plain < text", "")
 
 
+def test_title_and_lead_beside_the_text_stay():
+    pages = [f"<body><nav>Menu</nav><div class=wrap><div class=title>Title {i}</div><div class=lead>Lead {i}</div>"
+             f"<div class=text>{f'<p>long text {i}</p>' * 50}</div></div><footer>(c)</footer>" for i in range(3)]
+    root = html_text.article_path(html_text.merged(*map(html_text.page_wrapper, pages[:2])))
+    assert root == ("html", "body", "div.wrap")
+    assert html_text.article_text(pages[2], root).split("\n")[:2] == ["Title 2", "Lead 2"]
+
+
 def test_text_after_deep_nesting_stays():
     page = f"<body><div><article><p>first</p>{'<div>' * 250}deep{'</div>' * 250}<p>last</p></article></div><p>outside</p>"
     assert html_text.article_text(page, ("html", "body", "div", "article")) == "first\ndeep\nlast"

@@ -8,7 +8,7 @@ a wrapper of its own. Tasks merge those of their pages, and the results are merg
 steps, so no task sees all pages of a large site.
 
 The wrapper then tells where the site keeps its articles: the article or main element, or else the
-innermost element that holds nearly all of the slots' text. The text is taken from there, without
+innermost element that holds all text but that of outside parts. The text is taken from there, without
 navigation, forms, notices, adverts and comments inside it; no other text is dropped.
 
 Defined results for odd input: NULL or empty pages give an empty text; NULL or hostless URLs count as one
@@ -54,7 +54,6 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)|([^<]+|<)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MAX_DEPTH = 200  # deeper elements belong to the one at this depth
-ENOUGH = 0.8  # share of a site's slot text that its article element must hold
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -199,8 +198,8 @@ def article_path(wrapper: dict) -> tuple[str, ...]:
     if best and best[1]:
         return best[0]
     path, node = [wrapper["tag"]], wrapper
-    while heavy := [part for part, _, repeated in node["parts"] if not repeated and part["weight"] >= ENOUGH * total > 0]:
-        node = heavy[0]
+    while whole := [part for part, _, repeated in node["parts"] if not repeated and part["weight"] == total > 0]:
+        node = whole[0]
         path.append(node["tag"])
     return tuple(path) if node["parts"] or len(path) < 2 else tuple(path[:-1])
 

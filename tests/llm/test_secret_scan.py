@@ -33,7 +33,7 @@ def test_candidates_of_odd_texts(spark):
 def test_candidates_inside_code_and_json(spark):
     key = hashlib.sha1(b"made up").hexdigest()
     texts = [f'api_key="{key}"', f'{{"id":7,"token":"{key}","next":"{key[::-1]}"}}', "my password:hunter2", "db://user:pa55word@host/x",
-             'Password = "p@ss!w0rd"', f"export KEY={key}; run", "password hunter2", "a: b = c, the key points"]
+             'Password = "p@ss!w0rd"', f"export KEY={key}; run", "password hunter2", "a: b = c, the key points", "mail a.b@mail5.example.com"]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     got = {(r.doc_id, r.value, r.before2, r.before) for r in secret_scan.candidates(docs).collect()}
     assert got == {(0, key, "api_key", "="), (1, key, "token", ":"), (1, key[::-1], "next", ":"), (2, "hunter2", "password", ":"),

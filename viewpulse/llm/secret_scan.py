@@ -84,7 +84,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", path: str = "source") -> Da
     assigned = F.col("before").rlike("^[=:]+>?$") & F.col("before2").rlike(f"{KEYWORD}$")
     follows = F.col("before").rlike(f"{KEYWORD}$") & F.col("value").rlike("[0-9]")
     in_address = (F.col("before") == ":") & (F.col("after") == "@")
-    long = (F.length("value") >= MIN_LENGTH) & F.col("value").rlike(CANDIDATE)
+    host = F.col("before").eqNullSafe("@")  # of a mail or web address
+    long = (F.length("value") >= MIN_LENGTH) & F.col("value").rlike(CANDIDATE) & ~host
     return values.filter(long | (F.length("value") >= MIN_NAMED_LENGTH) & F.coalesce(assigned | follows | in_address, F.lit(False)))
 
 

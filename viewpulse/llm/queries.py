@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm import (
-    decontamination, html_text, line_dedup, mixing, quality_rules, similarity_join, substring_dedup, token_counts, warc,
+    decontamination, html_text, line_dedup, mixing, quality_rules, sentence_pieces, similarity_join, substring_dedup,
+    token_counts, warc, whitening,
 )
 from viewpulse.sources.tables import read_table
 from viewpulse.sources.workspace import run_folder
@@ -74,3 +75,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document enter a mix of one and a half times the corpus."""
     mixed = mixing.mix(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of pieces under the model in TOKENIZER_DIR, and hashes of their ids and decoded text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the four main components, one row per component."""
+    white = whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"), components=4)
+    return white.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        F.col("col").alias("whitened"), F.get("explained", F.col("pos")).alias("explained"), "identity_error")

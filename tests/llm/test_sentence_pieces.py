@@ -34,7 +34,7 @@ def test_documents_are_encoded_like_the_library(spark, model_file):
         text = texts[row.doc_id] or ""
         pieces = library.encode(text, return_type="proto").pieces
         assert (row.ids, list(zip(row.starts, row.ends))) == ([p.id for p in pieces], [(p.begin, p.end) for p in pieces])
-        assert row.decoded == library.decode(row.ids) == text
+        assert row.decoded == library.decode(row.ids) == text.replace("▁", " ")
     assert sentence_pieces.encode_documents(docs.limit(0), model_file).count() == 0
 
 

@@ -271,7 +271,7 @@ def identity_error(coordinates: DataFrame, count: int) -> float:
         return 0.0
     found = coordinates.select(*[F.get("w", F.lit(i)).alias(f"w{i}") for i in range(count)]).agg(
         *[F.covar_pop(f"w{i}", f"w{j}") for i, j in pairs]).first()
-    return max((abs(value - (i == j)) for value, (i, j) in zip(found, pairs))
+    return max(abs(value - (i == j)) for value, (i, j) in zip(found, pairs))
 
 
 def whiten(vectors: DataFrame, vector: str = "embedding", components: int = 4) -> DataFrame:

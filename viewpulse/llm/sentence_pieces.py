@@ -2,11 +2,11 @@
 
 Text is normalised first. A model's compiled character map is a trie of source sequences with their
 replacements; at each place the longest sequence that matches is replaced, and everything else is copied.
-Every normalised character remembers the byte of the source where it came from, so each piece that the merges
-then produce is projected to the bytes of the original text that it stands for.
+Every normalised character remembers the byte of the source where it came from. The library splits the normalised
+text, and each of its pieces is projected to the bytes of the original text that it stands for.
 
-Models must be of the BPE kind with byte fallback, without user-defined pieces; others are refused. Ids and
-spans equal those of the sentencepiece library without begin and end ids.
+Models must have byte fallback; others are refused. Ids and spans equal those that the sentencepiece library gives
+for the original text, without begin and end ids.
 
 Defined results for odd input: NULL and empty text have no pieces and decode to empty text; every character of
 a text is encoded, however long it is; NULL ids decode to NULL; repeated rows give equal results, an empty table
@@ -17,34 +17,23 @@ from __future__ import annotations
 
 import codecs
 import functools
-import heapq
 import itertools
-import math
 import re
 import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import text_chunks
-
 WORD_START = "▁"  # stands for a space
 
-#: Words whose pieces a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
-
-#: Longer words are not remembered.
-LONG_WORD = 100
-
-#: Up to this length, the next merge is found by looking at all neighbours.
-SHORT_WORD = 32
-NO_PIECE = math.inf
+UNKNOWN_TEXT = " ⁇ ".encode()  # what the unknown piece decodes to
 
 # Kinds of pieces in a model file.
-NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
 class ModelError(ValueError):
@@ -167,114 +156,48 @@ class Normaliser:
         return b"".join(parts), np.concatenate(origins)
 
 
-class PieceModel(dict):
-    """A model's pieces and merges. As a dictionary: the pieces of a word, worked out on first use.
+#: Normaliser settings that leave a text as it is: no map, no prefix, no change of spaces. Appended to a model
+#: file, they take the place of its own.
+AS_IS = b"\x1a\x08\x12\x00\x18\x00\x20\x00\x28\x00"
 
-    A word's pieces are integers that hold an id and the number of characters it covers.
-    """
 
-    ID_BITS = 32
+class PieceModel:
+    """A model's normaliser, and its pieces for normalised text."""
 
     def __init__(self, model: bytes) -> None:
-        super().__init__()
-        parts: dict[int, list] = {1: [], 2: [b""], 3: [b""]}
+        parts: dict[int, list] = {1: [], 3: [b""]}
         for number, value in _fields(model):
             parts.setdefault(number, []).append(value)
         pieces = [{2: 0.0, 3: NORMAL} | dict(_fields(piece)) for piece in parts[1]]
-        trainer = dict(_fields(parts[2][-1]))
-        kinds = {piece[3] for piece in pieces}
-        if trainer.get(3, 1) != 2 or BYTE not in kinds or kinds & {USER_DEFINED, UNUSED} or trainer.get(24, 0):
-            raise ModelError("only BPE models with byte fallback and without user-defined pieces are supported")
+        self.kinds = np.array([piece[3] for piece in pieces])
+        if BYTE not in self.kinds:
+            raise ModelError("only models with byte fallback are supported")
         self.normalise = Normaliser(parts[3][-1])
+        self.split = sentencepiece.SentencePieceProcessor(model_proto=model + AS_IS).encode
         names = [piece[1].decode("utf-8") for piece in pieces]
-        self.ids = {name: i for i, name in enumerate(names) if pieces[i][3] == NORMAL}
-        self.costs = {name: -pieces[i][2] for name, i in self.ids.items()}
-        self.byte_ids = {int(name[1:-1], 16): i for i, name in enumerate(names) if pieces[i][3] == BYTE}
-        self.unknown_text = trainer.get(44, " ⁇ ".encode())
-        self.kinds = [piece[3] for piece in pieces]
         self.surfaces = [self._surface(name, kind) for name, kind in zip(names, self.kinds)]
-        # Merges never join two characters that stand side by side in no piece.
-        self.neighbours = {pair for name in self.ids for pair in zip(name, name[1:])}
-        inner = any(b == WORD_START != a for a, b in self.neighbours)
-        self.words = re.compile("(?s).+" if inner else f"{WORD_START}+[^{WORD_START}]*|[^{WORD_START}]+")
+        self.lengths = np.array([0 if kind == BYTE else len(name) for name, kind in zip(names, self.kinds)])
+        # The byte that a piece stands for; 0 for all others.
+        self.bytes = np.array([s[0] if kind == BYTE else 0 for s, kind in zip(self.surfaces, self.kinds)])
 
-    def _surface(self, name: str, kind: int) -> bytes:
+    @staticmethod
+    def _surface(name: str, kind: int) -> bytes:
         if kind == BYTE:
             return bytes([int(name[1:-1], 16)])
-        return {CONTROL: b"", UNKNOWN: self.unknown_text}.get(kind, name.replace(WORD_START, " ").encode("utf-8"))
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(itertools.chain.from_iterable(map(self._packed, self._parts(word))))
-        if len(word) <= LONG_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def _parts(self, word: str) -> Iterator[str]:
-        """The pieces of a word. A long one is split first wherever no merge can reach across."""
-        if len(word) <= SHORT_WORD:
-            yield from self._merged_by_scan(word)
-            return
-        start = 0
-        for at, pair in enumerate(zip(word, word[1:]), 1):
-            if pair not in self.neighbours:
-                yield from self._merged(word[start:at])
-                start = at
-        yield from self._merged(word[start:])
-
-    def _merged_by_scan(self, text: str) -> list[str]:
-        """The same as _merged, quicker for short texts."""
-        cost, parts = self.costs.get, list(text)
-        costs = [cost(a + b, NO_PIECE) for a, b in zip(text, text[1:])]
-        while costs and (least := min(costs)) != NO_PIECE:
-            at = costs.index(least)
-            parts[at] += parts.pop(at + 1)
-            del costs[at]
-            if at:
-                costs[at - 1] = cost(parts[at - 1] + parts[at], NO_PIECE)
-            if at < len(costs):
-                costs[at] = cost(parts[at] + parts[at + 1], NO_PIECE)
-        return parts
-
-    def _merged(self, text: str) -> Iterator[str]:
-        """Join neighbours for as long as they form a piece: the best piece first, of equals the leftmost."""
-        parts, end = list(text), len(text)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-
-        def candidate(left: int) -> tuple[float, int, str] | None:
-            joined = parts[left] + parts[after[left]]
-            return (self.costs[joined], left, joined) if joined in self.costs else None
-
-        open_merges = [x for x in map(candidate, range(end - 1)) if x]
-        heapq.heapify(open_merges)
-        while open_merges:
-            _, left, joined = heapq.heappop(open_merges)
-            right = after[left]
-            if right == end or not parts[left] or parts[left] + parts[right] != joined:
-                continue  # one of the two has been merged since
-            parts[left], parts[right], after[left] = joined, "", after[right]
-            if after[left] < end:
-                before[after[left]] = left
-            for place in (before[left], left):
-                if place >= 0 and after[place] < end and (merge := candidate(place)):
-                    heapq.heappush(open_merges, merge)
-        return filter(None, parts)
-
-    def _packed(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece] | len(piece) << self.ID_BITS]
-        ids = [self.byte_ids[byte] for byte in piece.encode("utf-8")]
-        return [*ids[:-1], ids[-1] | 1 << self.ID_BITS]  # the last byte covers the character
+        return {CONTROL: b"", UNKNOWN: UNKNOWN_TEXT}.get(int(kind), name.replace(WORD_START, " ").encode("utf-8"))
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of a text's pieces, and the first byte and the end of the source that each covers."""
+        """Ids of a text's pieces, and the first byte and the end of the source that each covers.
+
+        Of the bytes of a character without a piece, the last one covers it.
+        """
         normal, origin = self.normalise(text or "")
-        found = itertools.chain.from_iterable([self[word] for word in self.words.findall(normal)])
-        packed = np.fromiter(found, np.int64)
-        edges = np.append(0, np.cumsum(packed >> self.ID_BITS))
+        ids = self.split(normal, return_type="numpy").astype(np.int32)
+        inner = (self.bytes[ids] & 0xC0) == 0x80  # bytes within a character
+        last = (self.kinds[ids] == BYTE) & ~np.append(inner[1:], False)
+        edges = np.append(0, np.cumsum(self.lengths[ids] + last))
         places = origin[edges].astype(np.int32)
-        return packed.astype(np.int32), places[:-1], places[1:]
+        return ids, places[:-1], places[1:]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids. Bytes that form no character become U+FFFD each."""
@@ -302,23 +225,25 @@ def read_model(path: str) -> bytes:
 
 def encode_text(text: Column, model: bytes) -> Column:
     """A struct of ids, starts and ends: the pieces of text and the bytes of its UTF-8 form that each covers."""
-    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         for texts in batches:
-            yield pd.DataFrame([pieces.encode(text) for chunk in text_chunks(texts) for text in chunk],
-                               columns=["ids", "starts", "ends"])
+            found = [pieces.encode(text.as_py()) for text in texts]
+            edges = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
+            columns = [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int32)] * 3
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(edges, column) for column in columns], ["ids", "starts", "ends"])
 
     return encode(text)
 
 
 def decode_ids(ids: Column, model: bytes) -> Column:
     """The text that an array of ids stands for."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         for batch in batches:
-            yield pd.Series([None if own is None else pieces.decode(own) for own in batch], dtype=object)
+            yield pa.array([pieces.decode(own.values.to_numpy()) if own.is_valid else None for own in batch], pa.string())
 
     return decode(ids)
 

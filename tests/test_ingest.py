@@ -333,3 +333,48 @@ def test_only_decimal_numbers_are_read(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     row = df.select(parsing.decimal_text(F.col("t")), parsing.play_seconds(F.col("t"))).first()
     assert tuple(row) == (expected, expected or 0.0)
+
+
+@pytest.mark.parametrize("value", ["'v'", "u'v'", "True"])
+def test_lines_with_very_many_keys(spark, value):
+    # Made-up lines for the test, decoded in the JVM and by the Python reader.
+    keys = ", ".join(f"'k{i}': {value}" for i in range(20_000))
+    rows = [("log_1", 1, f"{{{keys}, 'Mac': 'A'}}"), ("log_1", 2, f"{{{keys}, 'Mac': 'A'")]
+    found = decode_records(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert sorted((r.line_no, r.decodable, r.mac) for r in found.collect()) == [(1, True, "A"), (2, False, None)]
+
+
+def test_the_last_of_several_equal_keys_counts(spark):
+    line = "{'ItemID': 'a', 'ItemId': 'b', 'ItemID': 'c'}"
+    lines = spark.createDataFrame([("log_1", 1, line)], "file_name string, line_no long, line string")
+    assert [r.item_id for r in decode_records(lines).union(decode_with_python(lines)).collect()] == ["c", "c"]
+
+
+def test_white_space_around_numbers(spark):
+    rows = spark.createDataFrame([("\t12,5\n",), (" 3\r\n",), ("1e999",), ("1 2",)], "t string")
+    assert [r[0] for r in rows.select(parsing.play_seconds(F.col("t"))).collect()] == [12.5, 3.0, 0.0, 0.0]
+
+
+def test_large_files_are_read_by_several_tasks(spark, scratch_dir):
+    import os
+    import uuid
+
+    from viewpulse.sources.landing import read_log_folder
+
+    folder = f"{scratch_dir}/{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    wanted = []
+    for name, n in (("log_a.txt", 5000), ("log_b.txt", 700), ("log_empty.txt", 0)):
+        lines = ["" if i % 7 == 0 else f"line {i} " + "x" * (i % 90) for i in range(n)]
+        wanted += [(name, i, line) for i, line in enumerate(lines, 1)]
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("".join(line + ("\r\n" if i % 2 else "\n") for i, line in enumerate(lines)))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        found = read_log_folder(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        assert sorted((r.file_name, r.line_no, r.line) for r in found.collect()) == sorted(wanted)
+    finally:
+        spark.conf.set(setting, before)

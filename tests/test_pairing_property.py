@@ -24,11 +24,15 @@ row = st.tuples(
     st.sampled_from(["1", "2", None]),
     st.sampled_from(EVENTS),
     st.sampled_from(["m", None]),
-    st.sampled_from([0.0, 5.0]),
+    st.sampled_from([0.0, 5.0, -1.0]),
     st.one_of(st.none(), st.integers(0, 400).map(lambda s: T0 + dt.timedelta(seconds=s))),
     st.sampled_from([None, 0.0, 1.5, 999.0, float("nan"), float("inf"), -float("inf")]),
 )
 
+# Made-up rows as unreadable log lines give them: nothing but, at most, the seconds played or the application.
+blank_row = st.tuples(st.sampled_from(["A", None]), st.sampled_from(["VOD", None]), st.none(), st.none(), st.none(),
+                      st.sampled_from([0.0, 5.0, -1.0]), st.none(), st.none())
+
 
 def _key(r):
     def part(v):
@@ -64,7 +68,7 @@ def _norm(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(row, min_size=1, max_size=40))
+@given(st.lists(st.one_of(row, blank_row), min_size=1, max_size=40))
 def test_split_pairing_matches_plain_rules(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     got = ev.paired_sessions(df, 1).select(

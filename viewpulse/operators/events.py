@@ -28,7 +28,8 @@ _NO_TIME = -3_000_000_000_000_000_000
 _NO_TIME_NO_MILLIS = -4_000_000_000_000_000_000
 _NO_TIME_NAN_MILLIS = -2_000_000_000_000_000_000
 _MILLIS_CLAMP = 100_000_000_000_000_000.0
-# Unreadable log lines give rows without any value. They are alike, so any of these buckets will do.
+# Unreadable log lines give rows without any value but zero seconds played. They are alike, so any of these buckets
+# will do. The bucket before them and the one after hold the few rows that differ from them only in play_sec and app_name.
 _EMPTY_ROW_BUCKETS = 256
 
 
@@ -50,8 +51,11 @@ def _bucket(minutes: int) -> Column:
     ts, millis = F.col("session_ts"), F.col("millis")
     empty = F.coalesce("log_id", "event", "item_id").isNull()
     clamped = F.greatest(F.least(millis, F.lit(_MILLIS_CLAMP)), F.lit(-_MILLIS_CLAMP))
-    no_millis = F.when(empty, F.pmod(F.monotonically_increasing_id(), F.lit(_EMPTY_ROW_BUCKETS))).otherwise(
-        _EMPTY_ROW_BUCKETS + F.when(F.col("log_id").isNull(), 0).otherwise(1 + F.ascii("log_id")))
+    spread = 1 + F.pmod(F.monotonically_increasing_id(), F.lit(_EMPTY_ROW_BUCKETS))
+    by_play = (F.when(F.coalesce(F.col("play_sec") < 0, F.lit(True)), 0)
+               .when((F.col("play_sec") == 0) & F.col("app_name").isNull(), spread).otherwise(_EMPTY_ROW_BUCKETS + 1))
+    no_millis = F.when(empty, by_play).otherwise(
+        _EMPTY_ROW_BUCKETS + 2 + F.when(F.col("log_id").isNull(), 0).otherwise(1 + F.ascii("log_id")))
     no_time = (
         F.when(millis.isNull(), F.lit(_NO_TIME_NO_MILLIS) + no_millis)
         .when(F.isnan(millis), F.lit(_NO_TIME_NAN_MILLIS))

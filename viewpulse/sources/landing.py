@@ -6,7 +6,7 @@ Log files are read only when they sit directly in the landing folder and their n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.parsing import whole_int
@@ -27,18 +27,29 @@ def scan_log_lines(lines: DataFrame) -> DataFrame:
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the ingest files of a landing folder: file_name, file_mtime, line_no, line.
 
-    Each file is read whole (landing files are a few thousand lines) and split into numbered
-    lines, blank lines included; a final newline does not add an empty line.
+    Blank lines are included; a final newline does not add an empty line. Large files are read by several tasks.
+    Each counts the lines of its splits first, and a line's number is its place in its split after all lines of the
+    splits before it.
     """
-    raw = (
-        spark.read.text(f"{folder.rstrip('/')}/{LOG_FILE_PREFIX}*", wholetext=True)
+    lines = (
+        spark.read.text(f"{folder.rstrip('/')}/{LOG_FILE_PREFIX}*", lineSep="\n")
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),  # consecutive within a split
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    return split_file_text(raw)
+    splits = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (
+        1 - F.col("first") + F.coalesce(F.sum("lines").over(earlier), F.lit(0))).alias("shift"))
+    return (
+        lines.join(starts, ["file_name", "split"])
+        .select("file_name", "file_mtime", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+        .filter(is_ingest_file(F.col("file_name")))
+    )
 
 
 def split_file_text(files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from viewpulse.sources.decode import decode_records
 from viewpulse.sources.landing import scan_log_lines
 from viewpulse.sources.tables import read_events, read_log_lines
 from viewpulse.streaming import jobs as sj
+from viewpulse.streaming import pairing
 
 
 @pytest.fixture()
@@ -63,8 +64,8 @@ def test_paired_stream_equals_batch_pairs(spark, data_dir, folder):
     src = f"{folder}/src"
     for i, part in enumerate(_split(events, 3)):
         part.write.parquet(f"{src}/p{i}")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
-    want = ev.paired_sessions(events).select(*sj.PAIRED_STREAM_COLUMNS)
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
+    want = ev.paired_sessions(events).select(*pairing.PAIRED_STREAM_COLUMNS)
     assert _same(got, want)
 
 
@@ -76,10 +77,10 @@ def test_late_row_breaks_an_earlier_pair(spark, folder):
     late = [("BOX", "VOD", "3", "PauseVOD", "m", 0.0, t0 + dt.timedelta(seconds=30), 1.0)]
     src = f"{folder}/src"
     spark.createDataFrame(first, schema).write.parquet(f"{src}/a")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     assert [r.vod_session_sec for r in got.filter("event = 'StartVOD'").collect()] == [90.0]
     spark.createDataFrame(late, schema).write.parquet(f"{src}/b")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     start = got.filter("event = 'StartVOD'").collect()
     assert [(r.next_event, r.vod_session_sec, r.session_sec) for r in start] == [("PauseVOD", None, 0.0)]
     assert got.count() == 3
@@ -129,8 +130,8 @@ def test_paired_stream_with_time_ordered_batches_and_late_rows(spark, data_dir,
     src = f"{folder}/src"
     for i in range(3):
         keyed.filter(F.col("_p") == i).drop("_p").write.parquet(f"{src}/p{i}")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
-    assert _same(got, ev.paired_sessions(events).select(*sj.PAIRED_STREAM_COLUMNS))
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck", max_files_per_trigger=1)
+    assert _same(got, ev.paired_sessions(events).select(*pairing.PAIRED_STREAM_COLUMNS))
 
 
 def test_late_row_on_a_middle_day_breaks_a_pair_across_days(spark, folder):
@@ -139,12 +140,12 @@ def test_late_row_on_a_middle_day_breaks_a_pair_across_days(spark, folder):
     day = lambda d, s=0: dt.datetime(2026, 3, d, 23, 59, s)
     src = f"{folder}/src"
     spark.createDataFrame([("BOX", "VOD", "1", "StartVOD", "m", 0.0, day(1), 1.0)], schema).write.parquet(f"{src}/a")
-    sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     spark.createDataFrame([("BOX", "VOD", "2", "StopVOD", "m", 5.0, day(4), 1.0)], schema).write.parquet(f"{src}/b")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     assert [r.vod_session_sec for r in got.filter("event = 'StartVOD'").collect()] == [3 * 86400.0]
     spark.createDataFrame([("BOX", "SYSTEM", "3", "Standby", None, 0.0, day(3), 1.0)], schema).write.parquet(f"{src}/c")
-    got = sj.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
+    got = pairing.paired_sessions(spark, f"{src}/*", f"{folder}/state", f"{folder}/ck")
     start = got.filter("event = 'StartVOD'").collect()
     assert [(r.next_event, r.vod_session_sec) for r in start] == [("Standby", None)]
     assert [r.next_event for r in got.filter("event = 'Standby'").collect()] == ["StopVOD"]

@@ -46,12 +46,16 @@ def calendar_parts(events: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(minutes: int) -> Column:
-    """Bucket of a row within its user, non-decreasing along EVENT_ORDER."""
+def _bucket(minutes: int, spread_by: Column | None = None) -> Column:
+    """Bucket of a row within its user, non-decreasing along EVENT_ORDER.
+
+    spread_by: a number that deals out the rows without any value; by default a row's place in its partition.
+    """
+    number = F.monotonically_increasing_id() if spread_by is None else spread_by
     ts, millis = F.col("session_ts"), F.col("millis")
     empty = F.coalesce("log_id", "event", "item_id").isNull()
     clamped = F.greatest(F.least(millis, F.lit(_MILLIS_CLAMP)), F.lit(-_MILLIS_CLAMP))
-    spread = 1 + F.pmod(F.monotonically_increasing_id(), F.lit(_EMPTY_ROW_BUCKETS))
+    spread = 1 + F.pmod(number, F.lit(_EMPTY_ROW_BUCKETS))
     by_play = (F.when(F.coalesce(F.col("play_sec") < 0, F.lit(True)), 0)
                .when((F.col("play_sec") == 0) & F.col("app_name").isNull(), spread).otherwise(_EMPTY_ROW_BUCKETS + 1))
     no_millis = F.when(empty, by_play).otherwise(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import approx, audience, events as ev, quality, reports as rp, users as us
+from viewpulse.operators import approx, audience, churn, events as ev, quality, reports as rp, titles, users as us
 from viewpulse.operators.joins import join_subscriber_events
 from viewpulse.sources.tables import read_events, read_subscribers
 
@@ -337,3 +339,15 @@ def peak_streams_by_day(spark: SparkSession, root: str) -> DataFrame:
 def viewing_sittings(spark: SparkSession, root: str) -> DataFrame:
     """Each box's sittings at the TV, with events, catalogue searches and plays."""
     return audience.viewing_sittings(_paired(spark, root))
+
+
+# Titles and customers.
+
+def related_titles(spark: SparkSession, root: str) -> DataFrame:
+    """For each video title, the ten titles most often played by the same boxes."""
+    return titles.related_titles(_events(spark, root))
+
+
+def churn_scores(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 5, 1)) -> DataFrame:
+    """Each active box's likelihood of falling silent in the month from cutoff, and whether it did."""
+    return churn.churn_scores(_events(spark, root), cutoff)

@@ -464,3 +464,15 @@ SELECT user_id, min(session_ts) AS start_ts, max(session_ts) AS end_ts, CAST(cou
        CAST(count(*) FILTER (WHERE event IN ('EnterSearchVOD', 'EnterFolderVOD', 'SearchVOD', 'EnterDetailVOD')) AS BIGINT) AS explore_events,
        CAST(count(*) FILTER (WHERE event IN ('PlayVOD', 'StartVOD', 'StartChannel', 'StartTimeshift')) AS BIGINT) AS plays
 FROM numbered GROUP BY user_id, sitting"""
+
+RELATED_TITLES_SQL = """
+WITH plays AS (SELECT DISTINCT user_id, item_id FROM tv_events
+               WHERE event IN ('PlayVOD', 'StartVOD') AND user_id IS NOT NULL AND item_id <> ''),
+audience AS (SELECT item_id, count(*) AS boxes FROM plays GROUP BY 1),
+shared AS (SELECT a.item_id, b.item_id AS related_item_id, count(*) AS shared_boxes
+           FROM plays a JOIN plays b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2)
+SELECT s.item_id, s.related_item_id,
+       CAST(row_number() OVER (PARTITION BY s.item_id ORDER BY shared_boxes DESC, boxes, s.related_item_id) AS INTEGER) AS position,
+       CAST(shared_boxes AS BIGINT) AS shared_boxes
+FROM shared s JOIN audience a ON a.item_id = s.related_item_id
+QUALIFY position <= 10"""

@@ -8,12 +8,16 @@ run folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import ingest as ing
+from viewpulse.operators import pseudonyms
 from viewpulse.operators import reports as rp
 from viewpulse.operators import users as us
-from viewpulse.plans import daily_usage, jobs
+from viewpulse.plans import daily_usage, jobs, viewers
 from viewpulse.plans import incremental as inc
 from viewpulse.queries.ingest import clean_subscribers
 from viewpulse.sources.catalog import replace_table
@@ -134,3 +138,24 @@ def subscriber_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     merged = ing.merge_subscriber_snapshot(read_subscribers(spark, root), clean_subscribers(spark, root))
     write_dataset(merged, lake, "subscribers")
     return read_dataset(spark, lake, "subscribers")
+
+
+def pseudonymous_export(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Write the event log and the subscriber list with pseudonyms for box ids, and return the exported log.
+
+    The same key gives the same pseudonyms in every export. Without one, a random key is used once and forgotten, so
+    that the export can't be linked with any other.
+    """
+    key = secrets.token_bytes(32) if key is None else key
+    folder = run_folder(spark, "export")
+    write_dataset(pseudonyms.pseudonymised(read_subscribers(spark, root), key), folder, "subscribers")
+    write_dataset(pseudonyms.pseudonymised(read_events(spark, root), key), folder, "events")
+    return read_dataset(spark, folder, "events")
+
+
+def unique_viewers_by_span(spark: SparkSession, root: str, first: dt.date = dt.date(2026, 3, 1),
+                           last: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Write a summary of each day's viewers, and tell from them how many boxes were active in every span of days."""
+    folder = run_folder(spark, "daily-viewers")
+    write_dataset(viewers.summarise_days(read_events(spark, root)), folder, "days")
+    return viewers.viewers_by_span(read_dataset(spark, folder, "days"), first, last)

@@ -187,6 +187,27 @@ def test_archives_round_trip(spark, scratch_dir):
     assert got["2"].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_shuffled_pages_keep_every_content(spark, scratch_dir):
+    pages = [(i // 2 if i < 40 else i, f"http://a/{i}", f"<p>{i % 500}</p>") for i in range(2000)] + [(7, "again", "<p>14</p>")] * 3
+    folder = f"{scratch_dir}/archives-{random.random()}"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7), folder, archive_bytes=3000)
+    got = warc.read_archives(spark, folder).collect()
+    assert Counter((r.record_key, r.url) for r in got) == Counter((str(k), u) for k, u, _ in pages)
+    first = {}
+    for k, _, html in pages:
+        first[html] = min(k, first.get(html, k))
+    responses = {bytes(r.payload).decode(): int(r.record_key) for r in got if r.record_type == "response"}
+    assert responses == first and sum(r.record_type == "response" for r in got) == 500
+    known = {warc.payload_digest(html.encode()): str(k) for html, k in first.items()}
+    assert all(r.refers_to_key == known[r.payload_digest] for r in got if r.record_type == "revisit")
+
+
+def test_archives_of_an_empty_table(spark, scratch_dir):
+    folder = f"{scratch_dir}/archives-{random.random()}"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_archives(spark, folder).count() == 0
+
+
 def test_damaged_archives_are_refused():
     record = warc.response_record(1, "u", b"text", "2026-01-01T00:00:00Z")
     archive = b"".join(warc.archive_frames(iter([record] * 3)))

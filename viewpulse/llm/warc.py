@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import sized_groups
@@ -159,19 +159,15 @@ def archive_records(archive: bytes) -> Iterator[bytes]:
             raise ArchiveError(f"no Zstandard frame at byte {at}")
 
 
-def _same_payload(pages: DataFrame, key: str, payload: Column, min_bytes: int) -> DataFrame:
-    """pages with _first: the smallest key among equal payloads, and _revisit: not that key's row.
+def _first_keys(pages: DataFrame) -> DataFrame:
+    """(id, digest, first, several): the smallest key with each row's payload, and whether rows share id and payload.
 
-    Rows that share that key are told apart by their place in the input.
+    Only keys and hashes are compared, so no payload moves for it.
     """
-    numbered = pages.withColumns({"_payload": payload, "_row": F.monotonically_increasing_id()}).withColumn(
-        "_digest", F.sha2("_payload", 256))
-    place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col("_row").alias("row"))
-    first = numbered.groupBy(F.col("_digest").alias("_of")).agg(F.min(place).alias("_place"))
-    own = F.octet_length("_payload") < min_bytes
-    return numbered.join(first, F.col("_digest") == F.col("_of")).withColumns({
-        "_first": F.when(own, F.col(key)).otherwise(F.col("_place.key")),
-        "_revisit": ~own & (F.col("_row") != F.col("_place.row"))})
+    rows = pages.groupBy("id", "digest").agg(F.first("key").alias("key"), F.count("*").alias("rows"))
+    place = F.struct(F.col("key").isNull().alias("none"), "key")
+    first = rows.groupBy("digest").agg(F.min(place)["key"].alias("first"))
+    return rows.join(first, "digest").select("id", "digest", "first", (F.col("rows") > 1).alias("several"))
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", payload: str = "html", url: str = "url",
@@ -180,22 +176,33 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", payload:
     """Write one record per row of pages to archives in folder.
 
     Rows with equal payloads of min_revisit_bytes or more become one response (smallest key, NULL last) and
-    revisits of it. A NULL payload counts as empty; repeated rows get a record each.
+    revisits of it. A NULL payload counts as empty; repeated rows get a record each; an empty table gives a folder
+    without records.
     """
     content = F.coalesce(F.col(payload), F.lit(""))
-    marked = _same_payload(pages, key, content, min_revisit_bytes).select(
-        F.col(key).alias("key"), F.col(url).alias("url"), F.col("_payload").alias("payload"), "_first", "_revisit")
+    known = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
+    rows = pages.select(known.alias("id"), F.sha2(content, 256).alias("digest"), F.col(key).alias("key"), F.col(url).alias("url"),
+                        content.alias("payload"))
     total = pages.agg(F.sum(F.octet_length(content))).first()[0] or 0
 
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
+        answered = set()  # rows with one key and payload lie in one task; the first of them is the response
+        for batch in batches:
+            for x in batch.itertuples():
+                own, first = (None if pd.isna(k) else int(k) for k in (x.key, x.first))
+                content = x.payload.encode("utf-8", "replace")
+                revisit = len(content) >= min_revisit_bytes and (own != first or (x.id, x.digest) in answered)
+                if x.several:
+                    answered.add((x.id, x.digest))
+                yield response_record(own, x.url, content, date, first, revisit)
+
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (response_record(None if pd.isna(x.key) else int(x.key), x.url, x.payload.encode("utf-8", "replace"), date,
-                                   None if pd.isna(x.first) else int(x.first), x.revisit)
-                   for batch in batches
-                   for x in batch.rename(columns={"_first": "first", "_revisit": "revisit"}).itertuples())
-        for group in sized_groups(archive_frames(records), len):
+        for group in sized_groups(archive_frames(records(batches)), len):
             yield pd.DataFrame({"frame": group})
 
-    (marked.repartition(max(1, round(total / archive_bytes)), F.xxhash64("key", "url"))
+    # The payloads move once, to the tasks that archive them; the join then finds them in place.
+    dealt = rows.repartition(max(1, round(total / archive_bytes)), "id", "digest")
+    (dealt.join(_first_keys(rows.drop("payload", "url")).hint("shuffle_hash"), ["id", "digest"])
      .mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 

@@ -122,13 +122,13 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", window: int = W
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
     per_row = anchors.join(shared.select("anchor"), "anchor", "left_semi").groupBy("doc", "row").agg(
         F.collect_set("anchor").alias("anchors"))
-    windows = staged(_windows(rows.join(per_row, ["doc", "row"]).dropDuplicates(["doc", "row"]), window), "shared-passages")
+    windows = staged(_windows(rows.join(per_row.hint("shuffle_hash"), ["doc", "row"]).dropDuplicates(["doc", "row"]), window), "shared-passages")
     earlier = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     repeated = windows.join(earlier.drop("last"), "window").filter("first < doc").groupBy("doc", "row").agg(
         F.collect_list("start").alias("starts")).select("doc", "row", _joined("starts").alias("_runs"))
     whole = copies.withColumn("_runs", F.array(F.lit(0), F.lit(MOST_WORDS)))
     found = staged(repeated.unionByName(whole).withColumnsRenamed({"doc": "_of", "row": "_of_row"}), "repeated-passages")
-    located = marked.join(found, (F.col("_doc") == F.col("_of")) & (F.col("_row") == F.col("_of_row")), "left")
+    located = marked.join(found.hint("shuffle_hash"), (F.col("_doc") == F.col("_of")) & (F.col("_row") == F.col("_of_row")), "left")
     return (located.withColumn("_kept", _removal(window)("text", "_runs"))
             .withColumns({"text": F.col("_kept.kept"), "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")})
             .drop("_doc", "_row", "_of", "_of_row", "_runs", "_kept"))

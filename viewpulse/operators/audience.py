@@ -77,6 +77,12 @@ def peak_streams_by_day(paired: DataFrame, year: int = YEAR) -> DataFrame:
             .select("day", "service", (-F.col("peak.least")).alias("peak_streams"), F.col("peak.ts").alias("peak_ts")))
 
 
+def ends_sitting(break_minutes: int) -> Column:
+    """Whether a row of the paired log is the last before a break: no event for so long, and no programme running."""
+    gap = F.col("next_ts") >= F.col("session_ts") + F.make_dt_interval(mins=F.lit(break_minutes))
+    return F.coalesce(gap, F.lit(False)) & F.coalesce(*PAIR_SERVICE).isNull()
+
+
 def viewing_sittings(paired: DataFrame, year: int = YEAR, break_minutes: int = BREAK_MINUTES) -> DataFrame:
     """Each box's sittings with their events, catalogue searches and plays.
 
@@ -84,8 +90,7 @@ def viewing_sittings(paired: DataFrame, year: int = YEAR, break_minutes: int = B
     between. Rows of one slot of that length always belong together, so slots are summed first and only
     they are put in order: a box has at most one row per slot, however many events it sends.
     """
-    gap = F.col("next_ts") >= F.col("session_ts") + F.make_dt_interval(mins=F.lit(break_minutes))
-    ends = F.coalesce(gap, F.lit(False)) & F.coalesce(*PAIR_SERVICE).isNull()
+    ends = ends_sitting(break_minutes)
     slots = (
         paired.filter(F.col("user_id").isNotNull() & (year_of(F.col("session_ts")) == year))
         .groupBy("user_id", F.floor(minute_index(F.col("session_ts")) / break_minutes).alias("slot"))

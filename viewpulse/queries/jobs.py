@@ -14,7 +14,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import ingest as ing
-from viewpulse.operators import pseudonyms
+from viewpulse.operators import events as ev
+from viewpulse.operators import menus, pseudonyms
 from viewpulse.operators import reports as rp
 from viewpulse.operators import users as us
 from viewpulse.plans import daily_usage, jobs, viewers
@@ -159,3 +160,10 @@ def unique_viewers_by_span(spark: SparkSession, root: str, first: dt.date = dt.d
     folder = run_folder(spark, "daily-viewers")
     write_dataset(viewers.summarise_days(read_events(spark, root)), folder, "days")
     return viewers.viewers_by_span(read_dataset(spark, folder, "days"), first, last)
+
+
+def paths_to_play(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent ways through the video menus that lead to a play, and how often the same ways lead nowhere."""
+    folder = run_folder(spark, "menu-paths")
+    write_dataset(menus.menu_pieces(ev.paired_sessions(read_events(spark, root))), folder, "pieces")
+    return menus.paths_to_play(read_dataset(spark, folder, "pieces"))

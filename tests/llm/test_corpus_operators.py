@@ -138,6 +138,13 @@ def test_leaked_items_match_all_windows(spark, docs):
     assert sum(r.contaminated for r in got) > 2
 
 
+def test_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "one two three"), (None, "four five"), (7, "one two")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "six")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"], r.n_items, r.contaminated) for r in decontamination.find_contamination(docs, items).collect()}
+    assert got == {1: (5, ["7", None], 2, True), 2: (0, [], 0, False)}
+
+
 def test_a_document_at_the_limit_is_contaminated(spark):
     item = " ".join(f"item{i}" for i in range(7))
     rows = [(n, f"{item} " + " ".join(f"own{i}" for i in range(n - 7))) for n in (139, 140, 141)]

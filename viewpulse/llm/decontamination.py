@@ -11,7 +11,7 @@ a window match as a whole. The items are sent to every task in blocks of bounded
 documents per block, so neither side has to fit in memory.
 
 Defined results for odd input: NULL or wordless documents have no hits, NULL or wordless items never
-match, items with the same id count once, repeated documents are judged each by itself, an empty
+match, items with the same id count once, and so do all without an id; repeated documents are judged each by itself, an empty
 benchmark leaves every document clean. Other columns pass through, except one named like an added column,
 which is replaced.
 """
@@ -148,7 +148,7 @@ def _search(block: ItemBlock):
             rows[n][1].append((int(first - bounds[n]), int(end - bounds[n])))
             rows[n][2].add(block.items[item][0])
         for n_words, stretches, items in rows:
-            yield n_words, _joined(stretches), sorted(items)
+            yield n_words, _joined(stretches), sorted(items, key=lambda item: (item is None, item))
 
     return search.asNondeterministic()  # keeps the planner from running it twice
 

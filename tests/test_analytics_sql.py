@@ -36,6 +36,6 @@ def test_split_pairing_matches_sql(spark, data_dir, minutes):
 def test_rows_without_any_value_are_spread_over_buckets(spark):
     schema = "user_id string, log_id string, event string, item_id string, session_ts timestamp_ntz, millis double"
     empty = spark.range(1000).selectExpr("cast(null as string) user_id").selectExpr(
-        "user_id", *[f"cast(null as {x.split()[1]}) {x.split()[0]}" for x in schema.split(", ")[1:]])
+        "user_id", *[f"cast(null as {x.split()[1]}) {x.split()[0]}" for x in schema.split(", ")[1:]], "cast(null as string) app_name", "0D play_sec")
     largest, = empty.groupBy(events._bucket(60).alias("b")).count().agg({"count": "max"}).first()
     assert largest <= 10

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from viewpulse.llm import sentence_pieces
 
@@ -38,6 +39,15 @@ def test_documents_are_encoded_like_the_library(spark, model_file):
     assert sentence_pieces.encode_documents(docs.limit(0), model_file).count() == 0
 
 
+def test_one_python_step_encodes_and_decodes(spark, model_file):
+    docs = spark.createDataFrame([(1, "the house")], "doc_id long, text string")
+    encoded = sentence_pieces.encode_documents(docs, model_file)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    again = encoded.select(sentence_pieces.decode_ids(F.col("ids"), sentence_pieces.read_model(model_file)), "decoded")
+    assert [tuple(row) for row in again.collect()] == [("the house", "the house")]
+
+
 def test_any_ids_decode_like_the_library(model_file):
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     own = sentence_pieces._loaded(sentence_pieces.read_model(model_file))

@@ -28,6 +28,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.common import sized_groups
+
 WORD_START = "▁"  # stands for a space
 
 UNKNOWN_TEXT = " ⁇ ".encode()  # what the unknown piece decodes to
@@ -208,6 +210,9 @@ class PieceModel:
         return text.decode("utf-8", "each-byte")
 
 
+_FIELDS = ["ids", "starts", "ends", "decoded"]
+
+
 @functools.lru_cache(maxsize=2)
 def _loaded(model: bytes) -> PieceModel:
     """The model, read once per Python worker."""
@@ -224,15 +229,23 @@ def read_model(path: str) -> bytes:
 
 
 def encode_text(text: Column, model: bytes) -> Column:
-    """A struct of ids, starts and ends: the pieces of text and the bytes of its UTF-8 form that each covers."""
-    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
+    """A struct of ids, starts, ends and decoded: the pieces of text, the bytes of its UTF-8 form that each covers, and
+    the text that the ids stand for.
+
+    One Python worker does both directions, and returns its results in parts of bounded size.
+    """
+    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
-        for texts in batches:
-            found = [pieces.encode(text.as_py()) for text in texts]
-            edges = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
-            columns = [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int32)] * 3
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(edges, column) for column in columns], ["ids", "starts", "ends"])
+        for batch in batches:
+            if not len(batch):
+                yield pa.StructArray.from_arrays([*[pa.array([], pa.list_(pa.int32()))] * 3, pa.array([], pa.string())], _FIELDS)
+            for texts in sized_groups((text.as_py() for text in batch), lambda text: len(text or "")):
+                found = [pieces.encode(text) for text in texts]
+                edges = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
+                lists = [pa.ListArray.from_arrays(edges, np.concatenate(parts)) for parts in zip(*found)]
+                decoded = pa.array([pieces.decode(ids) for ids, _, _ in found], pa.string())
+                yield pa.StructArray.from_arrays([*lists, decoded], _FIELDS)
 
     return encode(text)
 
@@ -250,8 +263,5 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """docs with ids, starts, ends and decoded: the pieces of each text, their bytes in it, and the ids' text."""
-    model = read_model(model_file)
-    encoded = docs.withColumn("_pieces", encode_text(F.col(text), model))
-    return encoded.withColumns({
-        "ids": F.col("_pieces.ids"), "starts": F.col("_pieces.starts"), "ends": F.col("_pieces.ends"),
-        "decoded": decode_ids(F.col("_pieces.ids"), model)}).drop("_pieces")
+    encoded = docs.withColumn("_pieces", encode_text(F.col(text), read_model(model_file)))
+    return encoded.withColumns({name: F.col("_pieces")[name] for name in _FIELDS}).drop("_pieces")

@@ -69,6 +69,14 @@ def test_paired_stream_equals_batch_pairs(spark, data_dir, folder):
     assert _same(got, want)
 
 
+def test_days_of_a_box_are_put_in_order_without_python_workers(spark, data_dir):
+    events = read_events(spark, f"{data_dir}/odd")
+    days = pairing.box_days(events)
+    assert "Python" not in days._jdf.queryExecution().executedPlan().toString()
+    assert days.agg(F.sum(F.size("rows"))).first()[0] == events.count()
+    assert days.filter("rows != sort_array(rows)").isEmpty()
+
+
 def test_late_row_breaks_an_earlier_pair(spark, folder):
     # Made-up events for the test: a start and stop arrive first, then a late pause between them.
     t0 = dt.datetime(2026, 3, 1, 10, 0, 0)

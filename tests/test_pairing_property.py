@@ -74,3 +74,9 @@ def test_split_pairing_matches_plain_rules(spark, rows):
     got = ev.paired_sessions(df, 1).select(
         "user_id", "event", "session_ts", "next_event", "next_ts", "session_sec").collect()
     assert _norm([tuple(r) for r in got]) == _norm(_expected(rows))
+
+
+def test_calendar_parts_are_not_moved_between_tasks(spark):
+    paired = ev.paired_sessions(spark.createDataFrame([], SCHEMA).repartition(2))
+    plan = paired._jdf.queryExecution().analyzed().toString()
+    assert "weekday" in plan and "weekday" not in plan[plan.index("Window"):]

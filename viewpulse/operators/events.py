@@ -2,7 +2,7 @@
 
 ``next_event`` looks one event ahead within each user. A plain window partitioned by user would send all
 of one box's rows to one task, and a single demo or faulty box can send a large share of the log. So every
-user's timeline is cut into buckets: hours of session time and, for rows without a time, ranges of the
+user's timeline is cut into buckets: days of session time and, for rows without a time, ranges of the
 fields that order them. Each bucket is windowed on its own, and the first row of the following bucket is
 fed back in as a sentinel row, so the last row of every bucket still sees its true successor. The result
 is identical to an unsplit window for any bucket length.
@@ -21,7 +21,8 @@ from viewpulse.functions.timeparts import hour_of, minute_index, month_of, secon
 EVENT_ORDER: tuple[str, ...] = ("session_ts", "millis", "log_id", "event", "item_id", "play_sec", "app_name")
 
 
-BUCKET_MINUTES = 60
+# A day holds few rows even of a box that sends a large share of the log, and shorter buckets need more sentinel rows.
+BUCKET_MINUTES = 24 * 60
 
 # Rows without a time come first, by millis. Their buckets lie below any real minute, in the same order.
 _NO_TIME = -3_000_000_000_000_000_000
@@ -80,7 +81,8 @@ def next_event(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES, also: tu
     tagged = events.withColumn("_b", _bucket(bucket_minutes)).withColumn("_sentinel", F.lit(0))
     # First row of every bucket, and the next bucket's first row.
     firsts = tagged.groupBy("user_id", "_b").agg(
-        F.min_by(nxt_struct, F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first"))
+        F.min(F.struct(*EVENT_ORDER, *[c for c in also if c not in EVENT_ORDER])).alias("_row"))
+    firsts = firsts.select("user_id", "_b", F.struct(*[f"_row.{c}" for c in ("event", "session_ts", *also)]).alias("_first"))
     by_bucket = Window.partitionBy("user_id").orderBy("_b")
     sentinels = (
         firsts.select("user_id", "_b", F.lead("_first").over(by_bucket).alias("_nx"))
@@ -120,5 +122,9 @@ def pair_durations(df: DataFrame) -> DataFrame:
 
 
 def paired_sessions(events: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """The paired event log: calendar parts, next event and the duration of each adjacent pair."""
-    return pair_durations(next_event(calendar_parts(events), bucket_minutes))
+    """The paired event log: calendar parts, next event and the duration of each adjacent pair.
+
+    Calendar parts follow from a row's own columns, so they are added once the rows have been moved and put in order.
+    """
+    linked = calendar_parts(next_event(events, bucket_minutes))
+    return pair_durations(linked.select(*events.columns, "service", "hour", "weekday", "month", "next_event", "next_ts"))

@@ -110,7 +110,7 @@ def behavior_job(spark: SparkSession, events: DataFrame, subscribers: DataFrame,
 
     counts = {}
     base, counts["dw_base_svc"] = materialize(ev.calendar_parts(events.select(*EVENT_COLUMNS)), "dw_base_svc", "base_svc")
-    paired, counts["dw_paired_log"] = materialize(ev.pair_durations(ev.next_event(base)), "dw_paired_log", "paired_log")
+    paired, counts["dw_paired_log"] = materialize(ev.paired_sessions(base.select(*EVENT_COLUMNS)), "dw_paired_log", "paired_log")
     # One aggregate over the paired log feeds every per-user table; it has one row per user.
     agg = _stage(us.user_aggregates(paired), staging_root, "user_aggregates")
     vod_funnel, iptv_funnel = us.funnels_from_aggregates(agg)

@@ -64,6 +64,15 @@ def test_paths_equal_a_plain_count(spark):
     assert len(found) > 10 and menus.paths_to_play(pieces.limit(0)).count() == 0
 
 
+def test_only_rows_that_matter_to_the_menus_are_put_in_order(spark):
+    at = dt.datetime(2026, 3, 1, 10)
+    names = ["EnterVOD", "Standby", "StartChannel", None, "PlayVOD", "ShowEPG"]  # made-up events, a break after the last but one
+    rows = [("a", "x", None, name, "m", 0.0, at + dt.timedelta(seconds=i + 9999 * (i > 4)), 0.0) for i, name in enumerate(names)]
+    kept = menus.menu_rows(ev.paired_sessions(spark.createDataFrame([*rows, ("a", "x", None, "Standby", "m", 0.0, at + dt.timedelta(1), 0.0)], SCHEMA)))
+    assert [(r.event, r.play, r.ends) for r in kept.orderBy("session_ts").collect()] == [
+        ("EnterVOD", False, False), ("PlayVOD", True, True), ("ShowEPG", False, True)]
+
+
 def test_every_play_has_a_run_up(spark, data_dir):
     paired = ev.paired_sessions(read_events(spark, f"{data_dir}/odd"))
     plays = paired.filter("event IN ('PlayVOD', 'StartVOD') AND user_id IS NOT NULL AND year(session_ts) = 2026").count()

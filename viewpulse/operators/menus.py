@@ -21,16 +21,22 @@ from viewpulse.operators.events import EVENT_ORDER
 from viewpulse.operators.titles import VOD_PLAYS
 
 
+def menu_rows(paired: DataFrame, year: int = YEAR, break_minutes: int = BREAK_MINUTES) -> DataFrame:
+    """The rows of the paired log that belong to the video menus, play a title or end a sitting; play and ends say which."""
+    play = F.coalesce(F.col("event").isin(*VOD_PLAYS), F.lit(False))
+    rows = paired.filter(F.col("user_id").isNotNull() & (year_of(F.col("session_ts")) == year)).select(
+        "user_id", *EVENT_ORDER, hour_index(F.col("session_ts")).alias("hour"), play.alias("play"),
+        ends_sitting(break_minutes).alias("ends"))
+    return rows.filter(F.col("ends") | F.col("event").isin(*SERVICE_EVENTS[VOD]))
+
+
 def menu_pieces(paired: DataFrame, year: int = YEAR, break_minutes: int = BREAK_MINUTES) -> DataFrame:
     """(played, names): the menu events of each piece in order, and whether a play follows. Run-ups may be empty.
 
     A row's piece is the number of plays and sitting ends before it. Each hour of a box is counted on its own and then
     moved up by the hours before it, so a box with very many rows is split over many tasks.
     """
-    play = F.col("event").isin(*VOD_PLAYS)
-    rows = paired.filter(F.col("user_id").isNotNull() & (year_of(F.col("session_ts")) == year)).select(
-        "user_id", "event", *[c for c in EVENT_ORDER if c != "event"], hour_index(F.col("session_ts")).alias("hour"),
-        F.coalesce(play, F.lit(False)).alias("play"), ends_sitting(break_minutes).alias("ends"))
+    rows = menu_rows(paired, year, break_minutes)
     in_hour = Window.partitionBy("user_id", "hour").orderBy(*[F.col(c).asc_nulls_first() for c in EVENT_ORDER])
     cut = (F.col("play") | F.col("ends")).cast("long")
     earlier = F.coalesce(F.sum(cut).over(in_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
